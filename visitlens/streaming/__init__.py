@@ -1,0 +1,8 @@
+"""Streaming.
+
+The feature job is a bounded full reload: each run recomputes the study
+window from the extract and replaces the training table, and rows that arrive
+late are picked up by the next run.  No operator keeps state between runs, so
+there is no streaming entry point; the batch plan in ``visitlens.plans`` is
+the whole job.
+"""
