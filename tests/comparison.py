@@ -1,0 +1,72 @@
+"""Run a query on Spark and its SQL statement on DuckDB, and compare the
+results as bags of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import duckdb
+
+from visitlens.sources.tables import TABLE_NAMES, table_path
+
+
+def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalized(rows):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    out.sort(key=lambda r: tuple((x is None, str(x)) for x in r))
+    return out
+
+
+def compare(spark_df, con, sql: str, ordered_by: str | None = None):
+    """Return a list of problems (empty when the results agree)."""
+    problems = []
+    rel = con.sql(sql)
+    duck_cols = [c.lower() for c in rel.columns]
+    spark_cols = [c.lower() for c in spark_df.columns]
+    if duck_cols != spark_cols:
+        problems.append(f"columns differ: spark={spark_cols} sql={duck_cols}")
+        return problems
+    spark_rows = [tuple(r) for r in spark_df.collect()]
+    duck_rows = rel.fetchall()
+    if ordered_by is not None:
+        i = spark_cols.index(ordered_by)
+        seq = [r[i] for r in spark_rows]
+        if seq != sorted(seq, reverse=True):
+            problems.append(f"not ordered by {ordered_by} descending")
+    a, b = normalized(spark_rows), normalized(duck_rows)
+    if a != b:
+        from collections import Counter
+        ca, cb = Counter(a), Counter(b)
+        only_spark = list((ca - cb).elements())[:5]
+        only_sql = list((cb - ca).elements())[:5]
+        problems.append(f"rows differ: spark={len(a)} sql={len(b)}; "
+                        f"only in spark (first): {only_spark}; only in sql (first): {only_sql}")
+    return problems
