@@ -49,17 +49,23 @@ def number_within_day(base: DataFrame) -> DataFrame:
     """Number each (patient, day) group's rows newest first by timestamp,
     then by appt_id.  This is the only window over raw rows."""
     in_day = Window.partitionBy("pat_id", "appt_day").orderBy(F.desc("appt_ts"), F.desc("appt_id"))
-    return base.withColumn("_r_in_day", F.row_number().over(in_day))
+    # Copies of one visit share (timestamp, id), so they are adjacent in this
+    # order; the first of each run marks one distinct appointment id.
+    first_copy = F.coalesce(F.lag("appt_id").over(in_day) != F.col("appt_id"), F.lit(True))
+    return base.withColumns({"_r_in_day": F.row_number().over(in_day),
+                             "_first_copy": flag(first_copy)})
 
 
 def day_aggregates(rows: DataFrame) -> DataFrame:
     """One row per (patient, day) of the numbered rows."""
-    last = F.max(F.struct("appt_ts", "appt_id", "appt_kept", "appt_can", "appt_resch", "appt_no_show"))
+    newest = F.col("_r_in_day") == 1
+    last = F.struct(*[F.max(F.when(newest, F.col(label))).alias(label) for _, label in _LAST_LABELS])
     return (rows.groupBy("pat_id", "appt_day")
             .agg(F.count(F.lit(1)).alias("_d_rows"),
                  # appt_id values are never NULL and equal ids are copies of
-                 # one visit, so distinct ids per day add up across days.
-                 F.countDistinct("appt_id").alias("_d_ids"),
+                 # one visit (same day), so distinct ids per day add up
+                 # across days.
+                 F.sum("_first_copy").alias("_d_ids"),
                  *[F.sum(label).alias(f"_d_{label}") for _, label in _RATES],
                  last.alias("_d_last")))
 
@@ -85,7 +91,7 @@ def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> D
             .agg(F.map_from_entries(F.collect_list(entry)).alias("_d_providers")))
 
 
-def day_history(days: DataFrame, providers: DataFrame) -> DataFrame:
+def day_history(days: DataFrame) -> DataFrame:
     """Window features over each patient's day rows."""
     order = Window.partitionBy("pat_id").orderBy("_d_key")
     prior = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +118,7 @@ def day_history(days: DataFrame, providers: DataFrame) -> DataFrame:
         "_d_prev_day": F.when(~no_patient, F.col("_d_prev_day")),
         "_d_prev_last": F.when(~no_patient, F.col("_d_prev_last")),
     })
-    return days.join(providers, ["pat_id", "appt_day"], "left")
+    return days
 
 
 def _truncated_rate(count_col: str, rows_col: str) -> Column:
@@ -170,22 +176,31 @@ def attach_day_features(rows: DataFrame, day_features: DataFrame,
         cols[out] = _truncated_rate(f"_d_prev_{label}", "_d_prev_rows")
     cols["no_prev_appt"] = flag(F.col("_d_prev_rows") == 0)
     out = joined.withColumns(cols)
-    internal = [c for c in out.columns if c.startswith("_d_") or c.startswith("_k_") or c == "_r_in_day"]
+    internal = [c for c in out.columns
+                if c.startswith("_d_") or c.startswith("_k_") or c in ("_r_in_day", "_first_copy")]
     return out.drop(*internal)
 
 
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
-                 day_extension=None, include_null_patients: bool = True) -> DataFrame:
+                 day_lookups=(), patient_lookup=None,
+                 include_null_patients: bool = True) -> DataFrame:
     """Base rows with ``rownum`` and every history column.
 
-    ``day_extension`` may add columns at the (patient, day) grain (it receives
-    and returns the day-level table); they reach every row of that day.  The
-    row's provider entry is left in ``_prov_entry``.
+    ``day_lookups`` are functions of the (pat_id, appt_day) keys returning a
+    table keyed the same way; they are left-joined to the day aggregates while
+    those are still partitioned by (patient, day).  ``patient_lookup``
+    receives the day table after the per-patient windows (partitioned by
+    patient) and may join patient-level columns.  Everything added reaches
+    every row of that patient-day.  The row's provider entry is left in
+    ``_prov_entry``.
     """
     if not include_null_patients:
         base = base.filter(F.col("pat_id").isNotNull())
     rows = number_within_day(base)
-    days = day_history(day_aggregates(rows), provider_days(rows, provider_attrs))
-    if day_extension is not None:
-        days = day_extension(days)
+    days = day_aggregates(rows).join(provider_days(rows, provider_attrs), ["pat_id", "appt_day"], "left")
+    for lookup in day_lookups:
+        days = days.join(lookup(days.select("pat_id", "appt_day")), ["pat_id", "appt_day"], "left")
+    days = day_history(days)
+    if patient_lookup is not None:
+        days = patient_lookup(days)
     return attach_day_features(rows, days, include_null_patients)

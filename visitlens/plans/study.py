@@ -205,7 +205,7 @@ class Study:
     @cached_property
     def _appointment_patient_pairs(self) -> DataFrame:
         """History rows paired with profile rows, before deduplication."""
-        rows = history.history_rows(self.base_rows, day_extension=self._profile_days,
+        rows = history.history_rows(self.base_rows, patient_lookup=self._profile_days,
                                     include_null_patients=False)
         return self._patient_columns(self._history_stage_of(rows))
 
@@ -266,18 +266,14 @@ class Study:
     def latest_policy(self) -> DataFrame:
         return coverage.latest_policy(self.payer_types, ["appt_id"])
 
-    def _insurance_days(self, days: DataFrame) -> DataFrame:
-        """Insurance type per (patient, day): the newest qualifying policy in
-        force at midnight.  It depends only on the patient and the day, so
+    def _insurance_for_days(self, keys: DataFrame) -> DataFrame:
+        """Insurance type per (pat_id, appt_day): the newest qualifying policy
+        in force at midnight.  It depends only on the patient and the day, so
         it is decided once per patient-day rather than per visit."""
-        keys = days.select("pat_id", F.col("appt_day").alias("appt_date"))
+        keys = keys.select("pat_id", F.col("appt_day").alias("appt_date"))
         typed = coverage.payer_types(coverage.active_policies(keys, self.t.coverage), self.t.payer)
         latest = coverage.latest_policy(typed, ["pat_id", "appt_date"])
-        latest = latest.select(F.col("pat_id").alias("_ins_pat"), F.col("appt_date").alias("_ins_day"),
-                               "insurance_type")
-        return (days.join(latest, (days["pat_id"] == latest["_ins_pat"])
-                          & (days["appt_day"] == latest["_ins_day"]), "left")
-                .drop("_ins_pat", "_ins_day"))
+        return latest.select("pat_id", F.col("appt_date").alias("appt_day"), "insurance_type")
 
     # ---- the assembled feature rows -----------------------------------
     @cached_property
@@ -287,11 +283,10 @@ class Study:
         columns ride along (they are a function of the patient)."""
         attrs = self.specialty_flags
 
-        def extend(days: DataFrame) -> DataFrame:
-            return self._insurance_days(self._profile_days(days, with_clinical=True))
-
-        rows = history.history_rows(self.base_rows, provider_attrs=attrs, day_extension=extend,
-                                    include_null_patients=False)
+        rows = history.history_rows(
+            self.base_rows, provider_attrs=attrs, day_lookups=[self._insurance_for_days],
+            patient_lookup=lambda days: self._profile_days(days, with_clinical=True),
+            include_null_patients=False)
         rows = self._patient_columns(self._history_stage_of(rows))
         rows = self._banded(rows).filter(F.col("appt_reason").isNotNull())
         rows = rows.withColumns(reasons.reason_flag_columns())
