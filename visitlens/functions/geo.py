@@ -1,22 +1,13 @@
-"""Great-circle distance as a Column expression (no Python UDF)."""
+"""Great-circle distance as a Spark SQL expression (no Python UDF)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from visitlens.functions.rules import EARTH_RADIUS_MILES
-from visitlens.functions.text import col
 
 
-def haversine_miles(lat1: str | Column, lng1: str | Column,
-                    lat2: str | Column, lng2: str | Column) -> Column:
+def haversine_miles(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
     """Fractional miles between two points; NULL if any coordinate is NULL."""
-    lat1, lng1, lat2, lng2 = (col(c) for c in (lat1, lng1, lat2, lng2))
-    dlat = F.radians(lat2 - lat1)
-    dlng = F.radians(lng2 - lng1)
-    a = (F.pow(F.sin(dlat / 2), 2)
-         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2))
-    distance = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
-    known = lat1.isNotNull() & lng1.isNotNull() & lat2.isNotNull() & lng2.isNotNull()
-    return F.when(known, distance)
+    a = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)")
+    known = f"{lat1} IS NOT NULL AND {lng1} IS NOT NULL AND {lat2} IS NOT NULL AND {lng2} IS NOT NULL"
+    return f"CASE WHEN {known} THEN {2 * EARTH_RADIUS_MILES!r}D * asin(sqrt({a})) END"

@@ -100,7 +100,7 @@ INSURANCE_TYPES = (("Commercial", 1), ("Medicaid", 2), ("Medicare", 3))
 # Own income texts that mean "not reported"; the ZIP's income is used instead.
 UNREPORTED_INCOME = ("0", "0.00")
 # A plain decimal or exponent number, the only income text that is read.
-NUMBER_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Great-circle distance radius in miles.
 EARTH_RADIUS_MILES = 3958.8

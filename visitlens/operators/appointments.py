@@ -10,26 +10,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from visitlens.functions.rules import SEASONS
-from visitlens.functions.text import flag, norm, text_eq, text_in
+from visitlens.functions.text import all_of, cases, flag, select_exprs, text_eq, text_in
 from visitlens.params import MONDAY, StudyParams
 
 LABEL_COLUMNS = ("appt_kept", "appt_can", "appt_resch", "appt_no_show")
 DAY_FLAG_COLUMNS = ("weekday_1", "weekday_2", "weekday_3", "weekday_4", "weekday_5", "weekend")
 
 
-def ts_literal(value: datetime) -> Column:
+def ts_literal(value: datetime) -> str:
     """A zone-less timestamp literal."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+
+
+def window_condition(params: StudyParams, column: str = "appt_date") -> str:
+    return f"{column} > {ts_literal(params.start)} AND {column} < {ts_literal(params.end)}"
 
 
 def appointment_window(appointments: DataFrame, params: StudyParams) -> DataFrame:
     """Rows with ``start < appt_date < end`` on the full timestamp; NULL dates drop."""
-    ts = F.col("appt_date")
-    return appointments.filter((ts > ts_literal(params.start)) & (ts < ts_literal(params.end)))
+    return appointments.filter(window_condition(params))
 
 
 def drop_inactive(df: DataFrame, indicator: str, live_value: str) -> DataFrame:
@@ -40,10 +42,10 @@ def drop_inactive(df: DataFrame, indicator: str, live_value: str) -> DataFrame:
 
 def live_window_appointments(appointments: DataFrame, params: StudyParams) -> DataFrame:
     """Live (not deleted) appointments inside the study window, copies kept."""
-    return drop_inactive(appointment_window(appointments, params), "appt_delete_ind", "N")
+    return appointments.filter(f"{window_condition(params)} AND {text_eq('appt_delete_ind', 'N')}")
 
 
-def outcome_columns() -> dict[str, Column]:
+def outcome_exprs() -> dict[str, str]:
     """The four outcome labels.
 
     ``appt_can`` comes from the reschedule indicator and ``appt_resch`` from
@@ -53,72 +55,51 @@ def outcome_columns() -> dict[str, Column]:
     kept = text_in("appt_kept_ind", ["Y", "1"])
     can = text_eq("appt_rescheduled_ind", "Y")
     resch = text_eq("appt_cancel_ind", "Y")
-    known = (F.col("appt_kept_ind").isNotNull() & F.col("appt_rescheduled_ind").isNotNull()
-             & F.col("appt_cancel_ind").isNotNull())
+    known = all_of(f"{c} IS NOT NULL" for c in ("appt_kept_ind", "appt_rescheduled_ind", "appt_cancel_ind"))
     return {
         "appt_kept": flag(kept),
         "appt_can": flag(can),
         "appt_resch": flag(resch),
-        "appt_no_show": flag(known & ~kept & ~can & ~resch),
+        "appt_no_show": flag(f"{known} AND NOT ({kept}) AND NOT ({can}) AND NOT ({resch})"),
     }
 
 
-def outcome_labels(appointments: DataFrame) -> DataFrame:
-    return appointments.withColumns(outcome_columns())
-
-
-def clean_reason_column() -> Column:
+def clean_reason_expr() -> str:
     """Reason text with every comma removed; NULL stays NULL."""
-    return F.replace(F.col("appt_reason"), F.lit(","), F.lit(""))
+    return "replace(appt_reason, ',', '')"
 
 
-def time_of_day_column() -> Column:
-    hour = F.hour(F.coalesce(F.col("appt_date"), F.col("appt_begintime")))
-    return (F.when(hour < 12, "Morning")
-            .when(hour.between(12, 13), "Noon")
-            .when(hour.between(14, 18), "Late noon")
-            .when(hour > 18, "Evening"))
+def time_of_day_expr() -> str:
+    hour = "hour(coalesce(appt_date, appt_begintime))"
+    return cases([(f"{hour} < 12", "'Morning'"), (f"{hour} BETWEEN 12 AND 13", "'Noon'"),
+                  (f"{hour} BETWEEN 14 AND 18", "'Late noon'"), (f"{hour} > 18", "'Evening'")])
 
 
-def day_number(day: Column, week_start: str) -> Column:
+def day_number(day: str, week_start: str) -> str:
     """Day of the week numbered 1..7 from the configured first day."""
-    sunday_based = F.dayofweek(day)
     if week_start == MONDAY:
-        return F.pmod(sunday_based - 2, F.lit(7)) + 1
-    return sunday_based
+        return f"(pmod(dayofweek({day}) - 2, 7) + 1)"
+    return f"dayofweek({day})"
 
 
-def day_flag_columns(week_start: str) -> dict[str, Column]:
+def day_flag_exprs(week_start: str) -> dict[str, str]:
     """One-hot days 1..5 and ``weekend`` for days 6 and 7 of the week."""
-    dw = day_number(F.to_date(F.col("appt_date")), week_start)
-    flags = {f"weekday_{i}": flag(dw == i) for i in range(1, 6)}
-    flags["weekend"] = flag(dw.between(6, 7))
+    dw = day_number("to_date(appt_date)", week_start)
+    flags = {f"weekday_{i}": flag(f"{dw} = {i}") for i in range(1, 6)}
+    flags["weekend"] = flag(f"{dw} BETWEEN 6 AND 7")
     return flags
 
 
-def lead_time_column() -> Column:
+def lead_time_expr() -> str:
     """Calendar days from booking to visit: 0, 1, 2-14, above 14; else NULL."""
-    n = F.datediff(F.to_date(F.col("appt_date")), F.to_date(F.col("appt_create_timestamp")))
-    return (F.when(n == 0, 0).when(n == 1, 1).when(n.between(2, 14), 2).when(n > 14, 3)
-            .cast("int"))
-
-
-def season_column() -> Column:
-    month = F.month(F.col("appt_date"))
-    expr = None
-    for first, last, label in SEASONS:
-        cond = month.between(first, last)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+    n = "datediff(to_date(appt_date), to_date(appt_create_timestamp))"
+    return cases([(f"{n} = 0", "0"), (f"{n} = 1", "1"), (f"{n} BETWEEN 2 AND 14", "2"), (f"{n} > 14", "3")],
+                 cast="int")
 
 
-def calendar_columns(week_start: str) -> dict[str, Column]:
-    cols = {"appt_day": F.to_date(F.col("appt_date"))}
-    cols.update(day_flag_columns(week_start))
-    cols["time_of_day"] = time_of_day_column()
-    cols["days_made_in_advance"] = lead_time_column()
-    cols["season"] = season_column()
-    return cols
+def season_expr() -> str:
+    month = "month(appt_date)"
+    return cases([(f"{month} BETWEEN {first} AND {last}", f"'{label}'") for first, last, label in SEASONS])
 
 
 def base_features(w: DataFrame, params: StudyParams) -> DataFrame:
@@ -127,16 +108,13 @@ def base_features(w: DataFrame, params: StudyParams) -> DataFrame:
     ``appt_ts`` keeps the scheduled timestamp (it orders a patient's visits);
     ``appt_day`` is its calendar date.
     """
-    cols = {"pat_id": F.col("appt_patient_id"), "appt_ts": F.col("appt_date")}
-    cols.update(outcome_columns())
-    cols["appt_reason_clean"] = clean_reason_column()
-    cols.update(calendar_columns(params.week_start))
-    return w.withColumns(cols).select(
-        "pat_id", "appt_id", "appt_provider_id", "appt_location_id", "appt_ts", "appt_day",
-        *LABEL_COLUMNS,
-        F.col("appt_reason_clean").alias("appt_reason"),
-        "time_of_day", *DAY_FLAG_COLUMNS, "days_made_in_advance", "season")
-
-
-def normalized_reason_key(c: str | Column) -> Column:
-    return norm(c)
+    exprs = {"pat_id": "appt_patient_id", "appt_id": "appt_id",
+             "appt_provider_id": "appt_provider_id", "appt_location_id": "appt_location_id",
+             "appt_ts": "appt_date", "appt_day": "to_date(appt_date)"}
+    exprs.update(outcome_exprs())
+    exprs["appt_reason"] = clean_reason_expr()
+    exprs["time_of_day"] = time_of_day_expr()
+    exprs.update(day_flag_exprs(params.week_start))
+    exprs["days_made_in_advance"] = lead_time_expr()
+    exprs["season"] = season_expr()
+    return select_exprs(w, exprs)

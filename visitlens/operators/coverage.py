@@ -3,16 +3,15 @@ days, payer-type filtering, and an as-of pick of the newest policy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions import rules
-from visitlens.functions.text import norm, text_eq
+from visitlens.functions.text import cases, norm, select_exprs, sql_str, text_eq
 
 
 def live_policies(coverage: DataFrame) -> DataFrame:
-    return (coverage.filter(text_eq("payer_delete_ind", "N"))
-            .filter(F.col("policy_start_dt").isNotNull())
+    return (coverage.filter(f"{text_eq('payer_delete_ind', 'N')} AND policy_start_dt IS NOT NULL")
             .select("patient_id", "payer_name_id", "policy_start_dt", "policy_end_dt"))
 
 
@@ -20,29 +19,23 @@ def active_policies(keys: DataFrame, coverage: DataFrame, day_col: str = "appt_d
     """Each (key row, live policy) pair where the policy is in force at
     midnight of the visit day: start <= midnight and (end > midnight or
     open-ended).  Equi-join on the patient with a range residual."""
-    midnight = F.col(day_col).cast("timestamp_ntz")
-    keyed = keys.withColumn("_midnight", midnight)
+    keyed = keys.withColumn("_midnight", F.expr(f"CAST({day_col} AS TIMESTAMP_NTZ)"))
     pol = live_policies(coverage)
     cond = ((keyed["pat_id"] == pol["patient_id"])
-            & (pol["policy_start_dt"] <= keyed["_midnight"])
-            & (pol["policy_end_dt"].isNull() | (pol["policy_end_dt"] > keyed["_midnight"])))
+            & F.expr("policy_start_dt <= _midnight AND (policy_end_dt IS NULL OR policy_end_dt > _midnight)"))
     return keyed.join(pol, cond).drop("_midnight", "patient_id")
 
 
-def insurance_type_column():
-    expr = None
-    for name, code in rules.INSURANCE_TYPES:
-        cond = norm("payer_type_name") == name.lower()
-        expr = F.when(cond, code) if expr is None else expr.when(cond, code)
-    return expr.cast("int")
+def insurance_type_expr() -> str:
+    return cases([(f"{norm('payer_type_name')} = {sql_str(name.lower())}", str(code))
+                  for name, code in rules.INSURANCE_TYPES], cast="int")
 
 
 def qualifying_payers(payer: DataFrame) -> DataFrame:
     """Plans of an insurance type (fixed reference list, broadcast)."""
-    names = [n for n, _ in rules.INSURANCE_TYPES]
-    return (payer.filter(F.col("payer_type_id").isNotNull())
-            .filter(norm("payer_type_name").isin([n.lower() for n in names]))
-            .select(F.col("payer_name_id").alias("_payer_id"), insurance_type_column().alias("insurance_type")))
+    names = ", ".join(sql_str(n.lower()) for n, _ in rules.INSURANCE_TYPES)
+    qualifying = payer.filter(f"payer_type_id IS NOT NULL AND {norm('payer_type_name')} IN ({names})")
+    return select_exprs(qualifying, {"_payer_id": "payer_name_id", "insurance_type": insurance_type_expr()})
 
 
 def payer_types(active: DataFrame, payer: DataFrame) -> DataFrame:
@@ -54,6 +47,7 @@ def payer_types(active: DataFrame, payer: DataFrame) -> DataFrame:
 def latest_policy(typed: DataFrame, key_cols: list[str]) -> DataFrame:
     """Per key, the policy with the latest start; ties to the lowest
     insurance type.  Planned as a per-group top-1."""
-    order = Window.partitionBy(*key_cols).orderBy(F.desc("policy_start_dt"), F.asc("insurance_type"))
-    return (typed.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    keys = ", ".join(key_cols)
+    rank = (f"row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY policy_start_dt DESC, insurance_type ASC)")
+    return typed.withColumn("_rank", F.expr(rank)).filter("_rank = 1").drop("_rank")

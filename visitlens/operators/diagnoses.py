@@ -6,42 +6,33 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions import rules
-from visitlens.functions.text import flag, like_any, norm, text_eq, text_in
+from visitlens.functions.text import any_of, flag, like_any, select_exprs, text_eq, text_in
 from visitlens.operators.appointments import ts_literal
 
 
-def _condition_match(code: Column, condition: str) -> Column | None:
+def _condition_match(code: str, condition: str) -> str | None:
     parts = []
     if rules.CONDITION_PATTERNS[condition]:
         parts.append(like_any(code, rules.CONDITION_PATTERNS[condition]))
     if rules.CONDITION_EXACT[condition]:
         parts.append(text_in(code, rules.CONDITION_EXACT[condition]))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out | p
-    return out
+    return any_of(parts) if parts else None
 
 
-def _any_condition(code: Column) -> Column:
-    matches = [m for m in (_condition_match(code, c) for c in rules.CONDITION_ORDER) if m is not None]
-    out = matches[0]
-    for m in matches[1:]:
-        out = out | m
-    return out
+def _any_condition(code: str) -> str:
+    return any_of(m for m in (_condition_match(code, c) for c in rules.CONDITION_ORDER) if m is not None)
 
 
-def condition_flag_columns(code: Column, with_cpt: bool) -> dict[str, Column]:
+def condition_flag_exprs(code: str, with_cpt: bool) -> dict[str, str]:
     cols = {}
     for condition in rules.CONDITION_ORDER:
         match = _condition_match(code, condition)
         if condition == "preg" and with_cpt:
-            match = match | text_in(code, rules.PREGNANCY_CPT_CODES)
+            match = any_of([match, text_in(code, rules.PREGNANCY_CPT_CODES)])
         cols[condition] = flag(match)
     return cols
 
@@ -49,19 +40,19 @@ def condition_flag_columns(code: Column, with_cpt: bool) -> dict[str, Column]:
 def event_code_flags(event_code: DataFrame) -> DataFrame:
     """Codes of the tracked conditions: ICD9 codes matching a condition rule,
     or the delivery CPT codes in the CPT set.  One row per code id."""
-    code = F.col("code_value")
-    keep = ((text_eq("code_set", rules.ICD9_CODE_SET) & _any_condition(code))
-            | (text_in(code, rules.PREGNANCY_CPT_CODES) & text_eq("code_set", rules.CPT_CODE_SET)))
-    return (event_code.filter(keep)
-            .withColumns(condition_flag_columns(code, with_cpt=True))
-            .select("event_code_id", *rules.CONDITION_ORDER))
+    code = "code_value"
+    keep = any_of([f"{text_eq('code_set', rules.ICD9_CODE_SET)} AND ({_any_condition(code)})",
+                   f"{text_in(code, rules.PREGNANCY_CPT_CODES)} AND {text_eq('code_set', rules.CPT_CODE_SET)}"])
+    exprs = {"event_code_id": "event_code_id"}
+    exprs.update(condition_flag_exprs(code, with_cpt=True))
+    return select_exprs(event_code.filter(keep), exprs)
 
 
 def qualifying_events(clinical_event: DataFrame, code_flags: DataFrame, cutoff: datetime) -> DataFrame:
     """Events strictly older than the cutoff whose code is flagged.  The code
     dictionary is fixed, so the flagged codes are broadcast and routine codes
     drop before any shuffle."""
-    return (clinical_event.filter(F.col("start_date") < ts_literal(cutoff))
+    return (clinical_event.filter(f"start_date < {ts_literal(cutoff)}")
             .join(F.broadcast(code_flags), "event_code_id"))
 
 
@@ -84,21 +75,21 @@ def event_diagnosis_rollup(events: DataFrame, links: DataFrame) -> DataFrame:
     event.  Events are first reduced per person (partial aggregation absorbs a
     person with very many events), then carried over the links."""
     per_person = events.groupBy("person_id").agg(
-        *[F.max(c).alias(c) for c in rules.EVENT_CONDITIONS],
-        F.max(F.when(F.col("preg") == 1, F.col("start_date"))).alias("preg_date"))
+        *[F.expr(f"max({c}) AS {c}") for c in rules.EVENT_CONDITIONS],
+        F.expr("max(CASE WHEN preg = 1 THEN start_date END) AS preg_date"))
     return (per_person.join(links, "person_id")
             .groupBy("pat_id")
-            .agg(*[F.max(c).cast("int").alias(c) for c in rules.EVENT_CONDITIONS],
-                 F.max("preg_date").alias("preg_date")))
+            .agg(*[F.expr(f"CAST(max({c}) AS INT) AS {c}") for c in rules.EVENT_CONDITIONS],
+                 F.expr("max(preg_date) AS preg_date")))
 
 
 def clinical_code_flags(diagnosis_entry: DataFrame) -> DataFrame:
     """Distinct (patient_id, entry_source, eight flags) of entries whose code
     matches a condition rule; no code-set, date or delete filter."""
-    code = F.col("icd9_code")
-    return (diagnosis_entry.filter(_any_condition(code))
-            .withColumns(condition_flag_columns(code, with_cpt=False))
-            .select("patient_id", "entry_source", *rules.CONDITION_ORDER).distinct())
+    code = "icd9_code"
+    exprs = {"patient_id": "patient_id", "entry_source": "entry_source"}
+    exprs.update(condition_flag_exprs(code, with_cpt=False))
+    return select_exprs(diagnosis_entry.filter(_any_condition(code)), exprs).distinct()
 
 
 def union_clinical_sources(code_flags: DataFrame) -> DataFrame:
@@ -111,12 +102,10 @@ def clinical_diagnosis_rollup(code_flags: DataFrame) -> DataFrame:
     Distinct before a max changes nothing, so it reads the per-source flags
     directly and lets partial aggregation do the reduction."""
     return (code_flags.groupBy("patient_id")
-            .agg(*[F.max(c).cast("int").alias(c) for c in rules.CONDITION_ORDER]))
+            .agg(*[F.expr(f"CAST(max({c}) AS INT) AS {c}") for c in rules.CONDITION_ORDER]))
 
 
-def merged_flag(event_flag: str | Column, clinical_flag: str | Column) -> Column:
+def merged_flag(event_flag: str, clinical_flag: str) -> str:
     """1 if event + clinical flag exceeds 0.  A NULL clinical flag (no
     flagged entry for the patient) makes the sum unknown, which gives 0."""
-    e = F.col(event_flag) if isinstance(event_flag, str) else event_flag
-    c = F.col(clinical_flag) if isinstance(clinical_flag, str) else clinical_flag
-    return flag((e + c) > 0)
+    return flag(f"{event_flag} + {clinical_flag} > 0")

@@ -4,27 +4,28 @@ Every history feature of a visit looks only at the patient's visits on
 *strictly earlier calendar days*.  So the work splits into two grains:
 
 * the **patient-day** grain: one row per (patient, day) with that day's row
-  count, distinct appointment ids, label sums and its last visit.  Windows
-  over a patient's days give running counts, rates, the trailing-year count,
-  the previous visit day and the previous day's last outcome.  The study
-  window is at most ``window_months`` long, so a patient has at most about
-  1,461 day rows however many visits it holds: a placeholder patient with a
-  tenth of all rows still forms a small window partition.
+  count, distinct appointment ids, label sums and the outcome of its newest
+  visit.  Windows over a patient's days give running counts, rates, the
+  trailing-year count, the previous visit day and the previous day's last
+  outcome.  The study window is at most ``window_months`` long, so a patient
+  has at most about 1,461 day rows however many visits it holds: a
+  placeholder patient with a tenth of all rows still forms a small window
+  partition.
 * the **row** grain: visits are numbered within their (patient, day) group
   and pick up the day-level features with one equi-join on (patient, day).
 
-The raw rows are exchanged once, on (patient, day); the day aggregate and the
-per-provider distinct run on that partitioning without another exchange.
-Same-provider history is decided on distinct (patient, provider, day)
-triples, whose window partitions are bounded the same way.
+The raw rows are exchanged on (patient, day); the day aggregate runs on that
+partitioning.  Same-provider history is decided on distinct (patient,
+provider, day) triples, whose window partitions are bounded the same way and
+which are reduced map-side before their exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.text import flag
+from visitlens.functions.text import cases, flag, with_exprs
 
 RATE_TYPE = "decimal(38,6)"
 HISTORY_COLUMNS = (
@@ -38,99 +39,91 @@ _LAST_LABELS = (("last_appt_kept", "appt_kept"), ("last_appt_can", "appt_can"),
 _RATES = (("kept_perc", "appt_kept"), ("can_perc", "appt_can"),
           ("resch_perc", "appt_resch"), ("no_show_perc", "appt_no_show"))
 
+_IN_DAY = "PARTITION BY pat_id, appt_day ORDER BY appt_ts DESC, appt_id DESC"
+_BY_DAY = "PARTITION BY pat_id ORDER BY _d_key"
+_PRIOR = f"({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+# yyyymmdd keys: 9999 below a day is the same date one calendar year back
+# (Feb 29 lands on Feb 28), so this range frame is the trailing year.
+_TRAILING_YEAR = f"({_BY_DAY} RANGE BETWEEN 9999 PRECEDING AND 1 PRECEDING)"
+_LATER = f"({_BY_DAY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
 
-def day_key(day: Column) -> Column:
-    """yyyymmdd as an integer; subtracting 9999 steps back one calendar year
-    (Feb 29 lands on Feb 28), which the trailing-year range frame uses."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+def day_key(day: str) -> str:
+    """yyyymmdd as an integer."""
+    return f"(year({day}) * 10000 + month({day}) * 100 + dayofmonth({day}))"
 
 
 def number_within_day(base: DataFrame) -> DataFrame:
     """Number each (patient, day) group's rows newest first by timestamp,
-    then by appt_id.  This is the only window over raw rows."""
-    in_day = Window.partitionBy("pat_id", "appt_day").orderBy(F.desc("appt_ts"), F.desc("appt_id"))
-    # Copies of one visit share (timestamp, id), so they are adjacent in this
-    # order; the first of each run marks one distinct appointment id.
-    first_copy = F.coalesce(F.lag("appt_id").over(in_day) != F.col("appt_id"), F.lit(True))
-    return base.withColumns({"_r_in_day": F.row_number().over(in_day),
-                             "_first_copy": flag(first_copy)})
+    then by appt_id.  This is the only window over raw rows.  Copies of one
+    visit share (timestamp, id), so they are adjacent in this order and the
+    first of each run marks one distinct appointment id."""
+    return with_exprs(base, {
+        "_r_in_day": f"row_number() OVER ({_IN_DAY})",
+        "_first_copy": flag(f"coalesce(lag(appt_id) OVER ({_IN_DAY}) <> appt_id, true)"),
+    })
 
 
 def day_aggregates(rows: DataFrame) -> DataFrame:
     """One row per (patient, day) of the numbered rows."""
-    newest = F.col("_r_in_day") == 1
-    last = F.struct(*[F.max(F.when(newest, F.col(label))).alias(label) for _, label in _LAST_LABELS])
-    return (rows.groupBy("pat_id", "appt_day")
-            .agg(F.count(F.lit(1)).alias("_d_rows"),
-                 # appt_id values are never NULL and equal ids are copies of
-                 # one visit (same day), so distinct ids per day add up
-                 # across days.
-                 F.sum("_first_copy").alias("_d_ids"),
-                 *[F.sum(label).alias(f"_d_{label}") for _, label in _RATES],
-                 last.alias("_d_last")))
+    last = ", ".join(f"max(CASE WHEN _r_in_day = 1 THEN {label} END) AS {label}"
+                     for _, label in _LAST_LABELS)
+    aggs = ["count(1) AS _d_rows",
+            # appt_id values are never NULL and equal ids are copies of one
+            # visit (same day), so distinct ids per day add up across days.
+            "sum(_first_copy) AS _d_ids",
+            *[f"sum({label}) AS _d_{label}" for _, label in _RATES],
+            f"struct({last}) AS _d_last"]
+    return rows.groupBy("pat_id", "appt_day").agg(*[F.expr(a) for a in aggs])
 
 
 def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> DataFrame:
     """Per (patient, day): a map from each provider seen that day to whether
     the patient saw that provider on an earlier day, plus optional provider
     attributes (``provider_attrs`` keyed by ``prov_id``)."""
-    triples = (rows.filter(F.col("pat_id").isNotNull() & F.col("appt_provider_id").isNotNull())
+    triples = (rows.filter("pat_id IS NOT NULL AND appt_provider_id IS NOT NULL")
                .select("pat_id", "appt_day", "appt_provider_id").distinct())
-    per_pair = Window.partitionBy("pat_id", "appt_provider_id")
-    triples = triples.withColumn("seen_before",
-                                 F.min("appt_day").over(per_pair) < F.col("appt_day"))
-    value_fields = [F.col("seen_before")]
+    triples = triples.withColumn(
+        "seen_before", F.expr("min(appt_day) OVER (PARTITION BY pat_id, appt_provider_id) < appt_day"))
+    fields = ["seen_before"]
     if provider_attrs is not None:
         attrs = provider_attrs.withColumnRenamed("prov_id", "_attr_prov_id")
         attr_cols = [c for c in attrs.columns if c != "_attr_prov_id"]
-        triples = (triples.join(attrs, F.col("appt_provider_id") == F.col("_attr_prov_id"), "left")
-                   .withColumn("has_provider_row", F.col("_attr_prov_id").isNotNull()))
-        value_fields += [F.col("has_provider_row")] + [F.col(c) for c in attr_cols]
-    entry = F.struct(F.col("appt_provider_id").alias("key"), F.struct(*value_fields).alias("value"))
+        triples = (triples.join(attrs, triples["appt_provider_id"] == attrs["_attr_prov_id"], "left")
+                   .withColumn("has_provider_row", F.expr("_attr_prov_id IS NOT NULL")))
+        fields += ["has_provider_row", *attr_cols]
+    entry = f"struct(appt_provider_id AS key, struct({', '.join(fields)}) AS value)"
     return (triples.groupBy("pat_id", "appt_day")
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("_d_providers")))
+            .agg(F.expr(f"map_from_entries(collect_list({entry})) AS _d_providers")))
 
 
 def day_history(days: DataFrame) -> DataFrame:
-    """Window features over each patient's day rows."""
-    order = Window.partitionBy("pat_id").orderBy("_d_key")
-    prior = order.rowsBetween(Window.unboundedPreceding, -1)
-    trailing_year = order.rangeBetween(-9999, -1)
-    later = order.rowsBetween(1, Window.unboundedFollowing)
-    days = days.withColumn("_d_key", day_key(F.col("appt_day")))
-    cols = {
-        "_d_prev_rows": F.coalesce(F.sum("_d_rows").over(prior), F.lit(0)),
-        "_d_prev_ids": F.coalesce(F.sum("_d_ids").over(prior), F.lit(0)),
-        "_d_year_rows": F.coalesce(F.sum("_d_rows").over(trailing_year), F.lit(0)),
-        "_d_later_rows": F.coalesce(F.sum("_d_rows").over(later), F.lit(0)),
-        "_d_prev_day": F.lag("appt_day").over(order),
-        "_d_prev_last": F.lag("_d_last").over(order),
+    """Window features over each patient's day rows.  Rows without a patient
+    share one numbering group but have no history."""
+    days = with_exprs(days, {"_d_key": day_key("appt_day")})
+    known = "pat_id IS NOT NULL"
+    exprs = {
+        "_d_prev_rows": f"CASE WHEN {known} THEN coalesce(sum(_d_rows) OVER {_PRIOR}, 0) ELSE 0 END",
+        "_d_prev_ids": f"CASE WHEN {known} THEN coalesce(sum(_d_ids) OVER {_PRIOR}, 0) ELSE 0 END",
+        "_d_year_rows": f"CASE WHEN {known} THEN coalesce(sum(_d_rows) OVER {_TRAILING_YEAR}, 0) ELSE 0 END",
+        "_d_later_rows": f"coalesce(sum(_d_rows) OVER {_LATER}, 0)",
+        "_d_prev_day": f"CASE WHEN {known} THEN lag(appt_day) OVER ({_BY_DAY}) END",
+        "_d_prev_last": f"CASE WHEN {known} THEN lag(_d_last) OVER ({_BY_DAY}) END",
     }
     for _, label in _RATES:
-        cols[f"_d_prev_{label}"] = F.sum(f"_d_{label}").over(prior)
-    days = days.withColumns(cols)
-    # Patient NULL: rows share one numbering group but have no history.
-    no_patient = F.col("pat_id").isNull()
-    days = days.withColumns({
-        "_d_prev_rows": F.when(no_patient, F.lit(0)).otherwise(F.col("_d_prev_rows")),
-        "_d_prev_ids": F.when(no_patient, F.lit(0)).otherwise(F.col("_d_prev_ids")),
-        "_d_year_rows": F.when(no_patient, F.lit(0)).otherwise(F.col("_d_year_rows")),
-        "_d_prev_day": F.when(~no_patient, F.col("_d_prev_day")),
-        "_d_prev_last": F.when(~no_patient, F.col("_d_prev_last")),
-    })
-    return days
+        exprs[f"_d_prev_{label}"] = f"sum(_d_{label}) OVER {_PRIOR}"
+    return with_exprs(days, exprs)
 
 
-def _truncated_rate(count_col: str, rows_col: str) -> Column:
+def _truncated_rate(count_col: str, rows_col: str) -> str:
     """count / rows truncated toward zero to six decimals; NULL without rows."""
-    millionths = F.expr(f"({count_col} * 1000000) div {rows_col}")
-    rate = (millionths.cast("decimal(38,0)") / F.lit(1000000)).cast(RATE_TYPE)
-    return F.when(F.col(rows_col) > 0, rate).cast(RATE_TYPE)
+    return (f"CASE WHEN {rows_col} > 0 THEN CAST(CAST(({count_col} * 1000000) div {rows_col} "
+            f"AS DECIMAL(38,0)) / 1000000 AS {RATE_TYPE}) END")
 
 
-def gap_band(gap: Column) -> Column:
-    return (F.when(gap == 0, 0).when(gap == 1, 1).when(gap.between(2, 14), 2).when(gap > 14, 3)
-            .cast("int"))
+def gap_band(gap: str) -> str:
+    return cases([(f"{gap} = 0", "0"), (f"{gap} = 1", "1"), (f"{gap} BETWEEN 2 AND 14", "2"),
+                  (f"{gap} > 14", "3")], cast="int")
 
 
 def _join_days(rows: DataFrame, day_features: DataFrame, include_null_patients: bool) -> DataFrame:
@@ -140,14 +133,14 @@ def _join_days(rows: DataFrame, day_features: DataFrame, include_null_patients:
     the rows' existing hash partitioning.  Rows without a patient form one
     numbering group whose day table has at most one row per day of the study
     window, so that small side is broadcast."""
-    d = day_features.withColumnRenamed("pat_id", "_k_pat").withColumnRenamed("appt_day", "_k_day")
-    known = rows.filter(F.col("pat_id").isNotNull())
-    known_days = d.filter(F.col("_k_pat").isNotNull())
+    d = day_features.withColumnsRenamed({"pat_id": "_k_pat", "appt_day": "_k_day"})
+    known = rows.filter("pat_id IS NOT NULL")
+    known_days = d.filter("_k_pat IS NOT NULL")
     joined = known.join(known_days, (known["pat_id"] == known_days["_k_pat"])
                         & (known["appt_day"] == known_days["_k_day"]))
     if include_null_patients:
-        unknown = rows.filter(F.col("pat_id").isNull())
-        unknown_days = F.broadcast(d.filter(F.col("_k_pat").isNull()))
+        unknown = rows.filter("pat_id IS NULL")
+        unknown_days = F.broadcast(d.filter("_k_pat IS NULL"))
         joined = joined.unionByName(
             unknown.join(unknown_days, unknown["appt_day"] == unknown_days["_k_day"]))
     return joined
@@ -158,24 +151,21 @@ def attach_day_features(rows: DataFrame, day_features: DataFrame,
     """Join numbered rows to their (patient, day) features and derive the
     row-level history columns.  Extra day-level columns pass through."""
     joined = _join_days(rows, day_features, include_null_patients)
-    oldest_of_day = F.col("_r_in_day") == F.col("_d_rows")
-    has_previous = oldest_of_day & F.col("_d_prev_last").isNotNull()
-    prov_entry = F.when(F.col("appt_provider_id").isNotNull(),
-                        F.element_at(F.col("_d_providers"), F.col("appt_provider_id")))
-    cols: dict[str, Column] = {
-        "rownum": (F.col("_d_later_rows") + F.col("_r_in_day")).cast("int"),
-        "first_appt_w_prov": flag(F.coalesce(prov_entry["seen_before"], F.lit(False))),
-        "_prov_entry": prov_entry,
+    has_previous = "_r_in_day = _d_rows AND _d_prev_last IS NOT NULL"
+    first = {
+        "rownum": "CAST(_d_later_rows + _r_in_day AS INT)",
+        "_prov_entry": "CASE WHEN appt_provider_id IS NOT NULL THEN _d_providers[appt_provider_id] END",
     }
+    exprs = {"first_appt_w_prov": flag("coalesce(_prov_entry.seen_before, false)")}
     for out, label in _LAST_LABELS:
-        cols[out] = F.when(has_previous, F.col("_d_prev_last")[label]).otherwise(F.lit(0)).cast("int")
-    cols["days_last_appointment"] = gap_band(F.datediff(F.col("appt_day"), F.col("_d_prev_day")))
-    cols["previous_appointments"] = F.col("_d_prev_ids").cast("bigint")
-    cols["appointment_within_year"] = F.col("_d_year_rows").cast("bigint")
+        exprs[out] = f"CAST(CASE WHEN {has_previous} THEN _d_prev_last.{label} ELSE 0 END AS INT)"
+    exprs["days_last_appointment"] = gap_band("datediff(appt_day, _d_prev_day)")
+    exprs["previous_appointments"] = "CAST(_d_prev_ids AS BIGINT)"
+    exprs["appointment_within_year"] = "CAST(_d_year_rows AS BIGINT)"
     for out, label in _RATES:
-        cols[out] = _truncated_rate(f"_d_prev_{label}", "_d_prev_rows")
-    cols["no_prev_appt"] = flag(F.col("_d_prev_rows") == 0)
-    out = joined.withColumns(cols)
+        exprs[out] = _truncated_rate(f"_d_prev_{label}", "_d_prev_rows")
+    exprs["no_prev_appt"] = flag("_d_prev_rows = 0")
+    out = with_exprs(with_exprs(joined, first), exprs)
     internal = [c for c in out.columns
                 if c.startswith("_d_") or c.startswith("_k_") or c in ("_r_in_day", "_first_copy")]
     return out.drop(*internal)
@@ -195,7 +185,7 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
     ``_prov_entry``.
     """
     if not include_null_patients:
-        base = base.filter(F.col("pat_id").isNotNull())
+        base = base.filter("pat_id IS NOT NULL")
     rows = number_within_day(base)
     days = day_aggregates(rows).join(provider_days(rows, provider_attrs), ["pat_id", "appt_day"], "left")
     for lookup in day_lookups:

@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from visitlens.functions import rules
-from visitlens.functions.text import flag, like_any, text_eq
+from visitlens.functions.text import any_of, flag, like_any, select_exprs, sql_str, text_eq
 
 
-def specialty_flag_columns() -> dict[str, Column]:
-    curated = F.col("prov_specialty_1")
-    raw = F.col("prov_specialty_unscrubbed")
-    cols = {"prov_fam_prac": flag(text_eq(curated, rules.FAMILY_PRACTICE)
-                                  | raw.ilike(f"%{rules.FAMILY_PRACTICE}%"))}
+def specialty_flag_exprs() -> dict[str, str]:
+    curated, raw = "prov_specialty_1", "prov_specialty_unscrubbed"
+    cols = {"prov_fam_prac": flag(any_of([text_eq(curated, rules.FAMILY_PRACTICE),
+                                          f"{raw} ILIKE {sql_str('%' + rules.FAMILY_PRACTICE + '%')}"]))}
     for name, patterns in rules.SPECIALTY_PATTERNS.items():
-        cols[name] = flag(like_any(curated, patterns) | like_any(raw, patterns))
+        cols[name] = flag(any_of([like_any(curated, patterns), like_any(raw, patterns)]))
     return {name: cols[name] for name in rules.SPECIALTY_COLUMNS}
 
 
 def specialty_flags(provider: DataFrame) -> DataFrame:
     """One row per provider: prov_id, eight classes, usual site."""
-    return (provider.withColumns(specialty_flag_columns())
-            .select("prov_id", *rules.SPECIALTY_COLUMNS, "prov_usual_location_id"))
+    exprs = {"prov_id": "prov_id"}
+    exprs.update(specialty_flag_exprs())
+    exprs["prov_usual_location_id"] = "prov_usual_location_id"
+    return select_exprs(provider, exprs)
 
 
 def providers_with_appointments(flags: DataFrame, rows: DataFrame) -> DataFrame:
     """Specialty rows of providers seen in ``rows`` (a semi-join on the
     distinct provider ids)."""
-    seen = (rows.select(F.col("appt_provider_id").alias("prov_id"))
-            .filter(F.col("prov_id").isNotNull()).distinct())
+    seen = rows.selectExpr("appt_provider_id AS prov_id").filter("prov_id IS NOT NULL").distinct()
     return flags.join(seen, "prov_id", "left_semi")
 
 
-def usual_location_flag(provider_usual_site: Column, location: Column) -> Column:
+def usual_location_flag(provider_usual_site: str, location: str) -> str:
     """1 if the visit is at the provider's usual site, both known; else 0."""
-    return flag(provider_usual_site == location)
+    return flag(f"{provider_usual_site} = {location}")

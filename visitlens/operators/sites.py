@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.text import norm, text_eq
+from visitlens.functions.text import norm, select_exprs, text_eq
 
 
 def site_points(clinic_site: DataFrame, site_coord: DataFrame, source: str) -> DataFrame:
-    """(location_id, appt_lat, appt_lng) for every geocoded row of a site.
+    """(_site_id, appt_lat, appt_lng) for every geocoded row of a site.
     A site with two rows in the source yields two points."""
-    coords = site_coord.filter(text_eq("source", source)).select(
-        norm("name").alias("_name_key"), F.col("lat").alias("appt_lat"), F.col("long").alias("appt_lng"))
-    sites = clinic_site.select("location_id", norm("location_display_name").alias("_name_key"))
-    return (sites.join(F.broadcast(coords), "_name_key")
-            .select(F.col("location_id").alias("_site_id"), "appt_lat", "appt_lng"))
+    coords = select_exprs(site_coord.filter(text_eq("source", source)),
+                          {"_name_key": norm("name"), "appt_lat": "lat", "appt_lng": "long"})
+    sites = select_exprs(clinic_site, {"_site_id": "location_id", "_name_key": norm("location_display_name")})
+    return sites.join(F.broadcast(coords), "_name_key").drop("_name_key")
 
 
 def locate_appointments(rows: DataFrame, points: DataFrame) -> DataFrame:

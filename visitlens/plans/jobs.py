@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions import rules
-from visitlens.functions.text import norm
+from visitlens.functions.text import flag, norm, select_exprs
 from visitlens.operators import appointments as appt_ops
+from visitlens.operators import bands
 from visitlens.operators import diagnoses as diag_ops
 from visitlens.operators import patients as pat_ops
 from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
-from visitlens.operators.bands import rate_band
 from visitlens.operators.history import RATE_TYPE
 from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams
-from visitlens.plans.study import (ATTACH_PATIENT_COLUMNS, KEYED_COLUMNS, Study, _zero_rate)
+from visitlens.plans.study import KEYED_COLUMNS, ZERO_RATE, Study
 from visitlens.sources import store
 from visitlens.sources.tables import read_tables
 
@@ -29,8 +29,10 @@ def study(spark: SparkSession, tables_dir: str, params: StudyParams = DEFAULT_PA
     return Study(read_tables(spark, tables_dir), params)
 
 
-def _hist(spark, tables_dir, *cols) -> DataFrame:
-    return study(spark, tables_dir).history_rows.select("pat_id", "appt_id", "rownum", *cols)
+def _hist(spark, tables_dir, *cols, **exprs) -> DataFrame:
+    out = {c: c for c in ("pat_id", "appt_id", "rownum", *cols)}
+    out.update(exprs)
+    return select_exprs(study(spark, tables_dir).history_rows, out)
 
 
 # ---- appointments -----------------------------------------------------------
@@ -50,34 +52,34 @@ def live_window_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = study(spark, tables_dir).live_rows
-    return appt_ops.outcome_labels(w).select("appt_id", *appt_ops.LABEL_COLUMNS)
+    return select_exprs(w, {"appt_id": "appt_id", **appt_ops.outcome_exprs()})
 
 
 def clean_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = study(spark, tables_dir).live_rows
-    return w.select("appt_id", appt_ops.clean_reason_column().alias("appt_reason"))
+    return select_exprs(w, {"appt_id": "appt_id", "appt_reason": appt_ops.clean_reason_expr()})
 
 
 def time_of_day_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = study(spark, tables_dir).live_rows
-    return w.select("appt_id", appt_ops.time_of_day_column().alias("time_of_day"))
+    return select_exprs(w, {"appt_id": "appt_id", "time_of_day": appt_ops.time_of_day_expr()})
 
 
 def weekday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = study(spark, tables_dir)
-    flags = appt_ops.day_flag_columns(s.params.week_start)
-    return s.live_rows.select("appt_id", F.to_date("appt_date").alias("appt_date"),
-                              *[v.alias(k) for k, v in flags.items()])
+    exprs = {"appt_id": "appt_id", "appt_date": "to_date(appt_date)"}
+    exprs.update(appt_ops.day_flag_exprs(s.params.week_start))
+    return select_exprs(s.live_rows, exprs)
 
 
 def lead_time_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = study(spark, tables_dir).live_rows
-    return w.select("appt_id", appt_ops.lead_time_column().alias("days_made_in_advance"))
+    return select_exprs(w, {"appt_id": "appt_id", "days_made_in_advance": appt_ops.lead_time_expr()})
 
 
 def season_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = study(spark, tables_dir).live_rows
-    return w.select("appt_id", appt_ops.season_column().alias("season"))
+    return select_exprs(w, {"appt_id": "appt_id", "season": appt_ops.season_expr()})
 
 
 def appointment_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,22 +126,19 @@ def no_history_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_frequency_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from visitlens.operators.bands import visit_frequency_band as band
-    return _hist(spark, tables_dir, band("appointment_within_year").alias("appt_within_year"))
+    return _hist(spark, tables_dir, appt_within_year=bands.visit_frequency_band("appointment_within_year"))
 
 
 def outcome_rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = study(spark, tables_dir).history_rows
-    enough_year = F.col("appointment_within_year") >= 2
+    enough_year = "appointment_within_year >= 2"
 
     def r(c):
-        return F.coalesce(F.col(c), _zero_rate())
-    return h.select(
-        "pat_id", "appt_id", "rownum",
-        rate_band(r("kept_perc"), F.col("previous_appointments") > 1).alias("kept_perc"),
-        rate_band(r("resch_perc"), enough_year).alias("resch_perc"),
-        rate_band(r("can_perc"), enough_year).alias("can_perc"),
-        rate_band(r("no_show_perc"), enough_year).alias("no_show_perc"))
+        return f"coalesce({c}, {ZERO_RATE})"
+    return _hist(spark, tables_dir,
+                 kept_perc=bands.rate_band(r("kept_perc"), "previous_appointments > 1"),
+                 resch_perc=bands.rate_band(r("resch_perc"), enough_year),
+                 can_perc=bands.rate_band(r("can_perc"), enough_year),
+                 no_show_perc=bands.rate_band(r("no_show_perc"), enough_year))
 
 
 def snapshot_location(spark: SparkSession, name: str) -> str:
@@ -172,14 +171,13 @@ def patients_with_appointments(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def family_size_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from visitlens.operators.bands import family_size_band as band
     p = study(spark, tables_dir).patients_with_appointments
-    return p.select("pat_id", band("pat_family_size").alias("pat_family_size"))
+    return select_exprs(p, {"pat_id": "pat_id", "pat_family_size": bands.family_size_band("pat_family_size")})
 
 
 def demographic_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = study(spark, tables_dir).patients_with_appointments
-    return p.select("pat_id", *[v.alias(k) for k, v in pat_ops.demographic_columns().items()])
+    return select_exprs(p, {"pat_id": "pat_id", **pat_ops.demographic_exprs()})
 
 
 def zip_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,13 +186,13 @@ def zip_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     z = study(spark, tables_dir).zip_enriched
-    return z.select("pat_id", pat_ops.imputed_income_column().alias("income"))
+    return select_exprs(z, {"pat_id": "pat_id", "income": pat_ops.imputed_income_expr()})
 
 
 def income_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from visitlens.operators.bands import income_band as band
-    z = study(spark, tables_dir).zip_enriched
-    return z.select("pat_id", band(pat_ops.imputed_income_column()).alias("income"))
+    z = select_exprs(study(spark, tables_dir).zip_enriched,
+                     {"pat_id": "pat_id", "_income": pat_ops.imputed_income_expr()})
+    return select_exprs(z, {"pat_id": "pat_id", "income": bands.income_band("_income")})
 
 
 def patient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,12 +241,11 @@ def recent_pregnancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     after the study start are visible."""
     s = study(spark, tables_dir)
     keys = s.attach_patients.select("appt_id", "pat_id", "appt_date").distinct()
-    preg = s.event_rollup(RECENT_PREGNANCY_CUTOFF).select(
-        F.col("pat_id").alias("_preg_pat"), "preg_date")
+    preg = s.event_rollup(RECENT_PREGNANCY_CUTOFF).selectExpr("pat_id AS _preg_pat", "preg_date")
     joined = keys.join(preg, keys["pat_id"] == preg["_preg_pat"], "left")
-    recent = F.col("preg_date") > F.add_months(F.col("appt_date"), -24).cast("timestamp_ntz")
-    return joined.select("appt_id", "pat_id", "appt_date",
-                         F.when(recent, 1).otherwise(0).cast("int").alias("preg"))
+    recent = "preg_date > CAST(add_months(appt_date, -24) AS TIMESTAMP_NTZ)"
+    return select_exprs(joined, {"appt_id": "appt_id", "pat_id": "pat_id", "appt_date": "appt_date",
+                                 "preg": flag(recent)})
 
 
 def patient_appointment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,8 +279,8 @@ def _reasoned_with_providers(s: Study) -> DataFrame:
 
 def usual_location_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = _reasoned_with_providers(study(spark, tables_dir))
-    usual = F.when(F.col("prov_usual_location_id") == F.col("appt_location_id"), 1).otherwise(0)
-    return joined.select("appt_id", "pat_id", usual.cast("int").alias("appt_prov_usual_loc"))
+    return select_exprs(joined, {"appt_id": "appt_id", "pat_id": "pat_id",
+                                 "appt_prov_usual_loc": flag("prov_usual_location_id = appt_location_id")})
 
 
 def active_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,15 +300,15 @@ def latest_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insurance_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = study(spark, tables_dir)
     keys = s.appointment_keys.select("appt_id").distinct()
-    latest = s.latest_policy.select(F.col("appt_id").alias("_lp_appt"), "insurance_type")
+    latest = s.latest_policy.selectExpr("appt_id AS _lp_appt", "insurance_type")
     joined = keys.join(latest, keys["appt_id"] == latest["_lp_appt"], "left")
-    return joined.select("appt_id", F.coalesce("insurance_type", F.lit(0)).cast("int").alias("insurance"))
+    return select_exprs(joined, {"appt_id": "appt_id", "insurance": "CAST(coalesce(insurance_type, 0) AS INT)"})
 
 
 def attach_provider_and_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = study(spark, tables_dir)
     joined = _reasoned_with_providers(s)
-    latest = s.latest_policy.select(F.col("appt_id").alias("_lp_appt"), "insurance_type")
+    latest = s.latest_policy.selectExpr("appt_id AS _lp_appt", "insurance_type")
     joined = joined.join(latest, joined["appt_id"] == latest["_lp_appt"], "left")
     return joined.select("appt_id", "pat_id", *rules.SPECIALTY_COLUMNS, "insurance_type")
 
@@ -341,8 +338,9 @@ def attach_clinical_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merge_diagnosis_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     k = study(spark, tables_dir).keyed_features
-    return k.select("appt_id", "pat_id", *[diag_ops.merged_flag(c, f"clin_{c}").alias(c)
-                                          for c in rules.MERGED_CONDITIONS])
+    exprs = {"appt_id": "appt_id", "pat_id": "pat_id"}
+    exprs.update({c: diag_ops.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
+    return select_exprs(k, exprs)
 
 
 def training_table_location(spark: SparkSession) -> str:
@@ -365,15 +363,14 @@ def appointment_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 def specialty_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers per raw specialty text, most frequent first."""
     p = read_tables(spark, tables_dir).provider
-    return (p.groupBy(norm("prov_specialty_unscrubbed").alias("specialty"))
-            .agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")))
+    return (p.groupBy(F.expr(norm("prov_specialty_unscrubbed")).alias("specialty"))
+            .agg(F.expr("count(1) AS n")).orderBy(F.desc("n")))
 
 
 def no_show_rate_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No-show rate and row count per reason over appointment-patient rows."""
     ap = study(spark, tables_dir).attach_patients
-    grouped = ap.groupBy(norm("appt_reason").alias("reason")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("appt_no_show").alias("_no_shows"))
-    millionths = F.expr("(_no_shows * 1000000) div n")
-    rate = (millionths.cast("decimal(38,0)") / F.lit(1000000)).cast(RATE_TYPE)
-    return grouped.select("reason", "n", rate.alias("no_show_rate")).orderBy(F.desc("n"))
+    grouped = ap.groupBy(F.expr(norm("appt_reason")).alias("reason")).agg(
+        F.expr("count(1) AS n"), F.expr("sum(appt_no_show) AS _no_shows"))
+    rate = f"CAST(CAST((_no_shows * 1000000) div n AS DECIMAL(38,0)) / 1000000 AS {RATE_TYPE})"
+    return select_exprs(grouped, {"reason": "reason", "n": "n", "no_show_rate": rate}).orderBy(F.desc("n"))

@@ -17,14 +17,13 @@ Grains, from fine to coarse:
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitlens.functions import rules
 from visitlens.functions.geo import haversine_miles
+from visitlens.functions.text import flag, select_exprs, with_exprs
 from visitlens.operators import (appointments, coverage, diagnoses, history, patients,
                                  providers, reasons, sites)
 from visitlens.operators.appointments import DAY_FLAG_COLUMNS, LABEL_COLUMNS
@@ -75,8 +74,7 @@ KEYED_COLUMNS = (*KEY_COLUMNS, *TRAINING_COLUMNS)
 CLINICAL_COLUMNS = tuple(f"clin_{c}" for c in rules.MERGED_CONDITIONS)
 
 
-def _zero_rate():
-    return F.lit(Decimal("0")).cast(history.RATE_TYPE)
+ZERO_RATE = "CAST(0 AS DECIMAL(38,6))"
 
 
 class Study:
@@ -107,7 +105,8 @@ class Study:
 
     @cached_property
     def base_stage(self) -> DataFrame:
-        return self.history_rows.withColumn("appt_date", F.col("appt_day")).select(*BASE_STAGE_COLUMNS)
+        return select_exprs(self.history_rows, {c: ("appt_day" if c == "appt_date" else c)
+                                                for c in BASE_STAGE_COLUMNS})
 
     @cached_property
     def prior_history(self) -> DataFrame:
@@ -119,8 +118,8 @@ class Study:
 
     def _history_stage_of(self, rows: DataFrame) -> DataFrame:
         located = sites.locate_appointments(rows, self.site_points)
-        return located.withColumns({
-            "appt_date": F.col("appt_day"),
+        return with_exprs(located, {
+            "appt_date": "appt_day",
             "appt_within_year": visit_frequency_band("appointment_within_year"),
         })
 
@@ -178,29 +177,23 @@ class Study:
         """Attach the patient profile (inner) at the patient-day grain."""
         prof = self.patient_profile
         if with_clinical:
-            clin = self.clinical_rollup.select(
-                F.col("patient_id").alias("pat_id"),
-                *[F.col(c).alias(f"clin_{c}") for c in rules.MERGED_CONDITIONS])
+            clin = select_exprs(self.clinical_rollup, {
+                "pat_id": "patient_id", **{f"clin_{c}": c for c in rules.MERGED_CONDITIONS}})
             prof = prof.join(clin, "pat_id", "left")
         prof = prof.withColumnRenamed("pat_id", "_prof_pat")
-        joined = days.join(prof, days["pat_id"] == prof["_prof_pat"]).drop("_prof_pat")
-        return joined
+        return days.join(prof, days["pat_id"] == prof["_prof_pat"]).drop("_prof_pat")
 
-    def _patient_columns(self, df: DataFrame) -> DataFrame:
+    @staticmethod
+    def _patient_columns(df: DataFrame) -> DataFrame:
         """Columns of an appointment-patient row that need both sides."""
-        midnight = F.col("appt_day").cast("timestamp_ntz")
-        recent_preg = F.col("preg_date") > F.add_months(F.col("appt_day"), -24).cast("timestamp_ntz")
-        cols = {
+        exprs = {
             "distance": haversine_miles("appt_lat", "appt_lng", "pat_lat", "pat_lng"),
-            "appt_w_resp_prov": F.when(F.col("appt_provider_id") == F.col("pat_responsible_provider_id"), 1)
-                                 .otherwise(0).cast("int"),
-            "age": (F.year("appt_day") - F.year("pat_date_of_birth")).cast("int"),
-            "preg": F.when(recent_preg, 1).otherwise(0).cast("int"),
-            "_midnight": midnight,
+            "appt_w_resp_prov": flag("appt_provider_id = pat_responsible_provider_id"),
+            "age": "CAST(year(appt_day) - year(pat_date_of_birth) AS INT)",
+            "preg": flag("preg_date > CAST(add_months(appt_day, -24) AS TIMESTAMP_NTZ)"),
         }
-        for c in RATE_COLUMNS:
-            cols[c] = F.coalesce(F.col(c), _zero_rate())
-        return df.withColumns(cols).drop("_midnight")
+        exprs.update({c: f"coalesce({c}, {ZERO_RATE})" for c in RATE_COLUMNS})
+        return with_exprs(df, exprs)
 
     @cached_property
     def _appointment_patient_pairs(self) -> DataFrame:
@@ -222,10 +215,10 @@ class Study:
     @staticmethod
     def _banded(df: DataFrame) -> DataFrame:
         """Distance, rate and age bands replace the raw values."""
-        enough_year = F.col("appt_within_year") == 2
-        return df.withColumns({
+        enough_year = "appt_within_year = 2"
+        return with_exprs(df, {
             "appt_dist": distance_band("distance"),
-            "kept_perc": rate_band("kept_perc", F.col("previous_appointments") > 1),
+            "kept_perc": rate_band("kept_perc", "previous_appointments > 1"),
             "can_perc": rate_band("can_perc", enough_year),
             "resch_perc": rate_band("resch_perc", enough_year),
             "no_show_perc": rate_band("no_show_perc", enough_year),
@@ -270,10 +263,10 @@ class Study:
         """Insurance type per (pat_id, appt_day): the newest qualifying policy
         in force at midnight.  It depends only on the patient and the day, so
         it is decided once per patient-day rather than per visit."""
-        keys = keys.select("pat_id", F.col("appt_day").alias("appt_date"))
+        keys = keys.withColumnRenamed("appt_day", "appt_date")
         typed = coverage.payer_types(coverage.active_policies(keys, self.t.coverage), self.t.payer)
         latest = coverage.latest_policy(typed, ["pat_id", "appt_date"])
-        return latest.select("pat_id", F.col("appt_date").alias("appt_day"), "insurance_type")
+        return latest.selectExpr("pat_id", "appt_date AS appt_day", "insurance_type")
 
     # ---- the assembled feature rows -----------------------------------
     @cached_property
@@ -281,25 +274,21 @@ class Study:
         """The 57 training columns plus five identifiers, one distinct row per
         kept feature row, before the clinical merge; the clinical rollup
         columns ride along (they are a function of the patient)."""
-        attrs = self.specialty_flags
-
         rows = history.history_rows(
-            self.base_rows, provider_attrs=attrs, day_lookups=[self._insurance_for_days],
+            self.base_rows, provider_attrs=self.specialty_flags, day_lookups=[self._insurance_for_days],
             patient_lookup=lambda days: self._profile_days(days, with_clinical=True),
             include_null_patients=False)
-        rows = self._patient_columns(self._history_stage_of(rows))
-        rows = self._banded(rows).filter(F.col("appt_reason").isNotNull())
-        rows = rows.withColumns(reasons.reason_flag_columns())
-        entry = F.col("_prov_entry")
-        known = F.coalesce(entry["has_provider_row"], F.lit(False))
-        prov_cols = {c: F.when(known, entry[c]).cast("int") for c in rules.SPECIALTY_COLUMNS}
-        prov_cols["appt_prov_usual_loc"] = F.when(
-            known & (entry["prov_usual_location_id"] == F.col("appt_location_id")), 1).otherwise(0).cast("int")
-        prov_cols["insurance"] = F.coalesce(F.col("insurance_type"), F.lit(0)).cast("int")
-        rows = rows.withColumns(prov_cols)
+        rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
+        rows = with_exprs(rows.filter("appt_reason IS NOT NULL"), reasons.reason_flag_exprs())
+        known = "coalesce(_prov_entry.has_provider_row, false)"
+        prov = {c: f"CAST(CASE WHEN {known} THEN _prov_entry.{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
+        prov["appt_prov_usual_loc"] = flag(f"{known} AND _prov_entry.prov_usual_location_id = appt_location_id")
+        prov["insurance"] = "CAST(coalesce(insurance_type, 0) AS INT)"
+        rows = with_exprs(rows, prov)
         return rows.select(*KEYED_COLUMNS, *CLINICAL_COLUMNS).distinct()
 
     @cached_property
     def training_table(self) -> DataFrame:
-        merged = {c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS}
-        return self.keyed_features.withColumns(merged).select(*TRAINING_COLUMNS)
+        exprs = {c: c for c in TRAINING_COLUMNS}
+        exprs.update({c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
+        return select_exprs(self.keyed_features, exprs)
