@@ -1,0 +1,30 @@
+"""Every query agrees with its plain-SQL statement run on DuckDB over the same
+extract.  The statements compute history with a self-join of each visit and
+all earlier-dated visits, independently of the window-based Spark plan."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.comparison import compare, duckdb_connection
+from visitlens.plans import jobs
+from visitlens.plans.sql_definitions import statements
+
+ORDERED = {"specialty_frequency": "n", "no_show_rate_by_reason": "n"}
+QUERIES = sorted(statements())
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def extract(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    return folder, duckdb_connection(folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(spark, extract, name):
+    folder, con = extract
+    df = getattr(jobs, name)(spark, folder)
+    problems = compare(df, con, statements()[name], ORDERED.get(name))
+    assert not problems, problems
