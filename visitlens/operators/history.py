@@ -12,7 +12,9 @@ Every history feature of a visit looks only at the patient's visits on
   placeholder patient with a tenth of all rows still forms a small window
   partition.
 * the **row** grain: visits are numbered within their (patient, day) group
-  and pick up the day-level features with one equi-join on (patient, day).
+  and pick up the day-level features with one equi-join on (patient, day),
+  then their own provider's columns with one equi-join on (patient, day,
+  provider).  Nothing is replicated across the visits of a day.
 
 The raw rows are exchanged on (patient, day); the day aggregate runs on that
 partitioning.  Same-provider history is decided on distinct (patient,
@@ -78,23 +80,25 @@ def day_aggregates(rows: DataFrame) -> DataFrame:
 
 
 def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> DataFrame:
-    """Per (patient, day): a map from each provider seen that day to whether
-    the patient saw that provider on an earlier day, plus optional provider
-    attributes (``provider_attrs`` keyed by ``prov_id``)."""
+    """Distinct (pat_id, appt_day, appt_provider_id) triples with whether the
+    patient saw that provider on an earlier day, plus optional provider
+    attributes (``provider_attrs`` keyed by ``prov_id``), prefixed ``_prov_``.
+
+    The triples are reduced map-side before their exchange, and the window
+    over one (patient, provider) pair has at most one row per study day."""
     triples = (rows.filter("pat_id IS NOT NULL AND appt_provider_id IS NOT NULL")
                .select("pat_id", "appt_day", "appt_provider_id").distinct())
     triples = triples.withColumn(
-        "seen_before", F.expr("min(appt_day) OVER (PARTITION BY pat_id, appt_provider_id) < appt_day"))
-    fields = ["seen_before"]
+        "_prov_seen_before",
+        F.expr("min(appt_day) OVER (PARTITION BY pat_id, appt_provider_id) < appt_day"))
     if provider_attrs is not None:
-        attrs = provider_attrs.withColumnRenamed("prov_id", "_attr_prov_id")
-        attr_cols = [c for c in attrs.columns if c != "_attr_prov_id"]
+        attrs = provider_attrs.select(
+            F.col("prov_id").alias("_attr_prov_id"),
+            *[F.col(c).alias(f"_prov_{c}") for c in provider_attrs.columns if c != "prov_id"])
         triples = (triples.join(attrs, triples["appt_provider_id"] == attrs["_attr_prov_id"], "left")
-                   .withColumn("has_provider_row", F.expr("_attr_prov_id IS NOT NULL")))
-        fields += ["has_provider_row", *attr_cols]
-    entry = f"struct(appt_provider_id AS key, struct({', '.join(fields)}) AS value)"
-    return (triples.groupBy("pat_id", "appt_day")
-            .agg(F.expr(f"map_from_entries(collect_list({entry})) AS _d_providers")))
+                   .withColumn("_prov_has_row", F.expr("_attr_prov_id IS NOT NULL"))
+                   .drop("_attr_prov_id"))
+    return triples
 
 
 def day_history(days: DataFrame) -> DataFrame:
@@ -152,11 +156,8 @@ def attach_day_features(rows: DataFrame, day_features: DataFrame,
     row-level history columns.  Extra day-level columns pass through."""
     joined = _join_days(rows, day_features, include_null_patients)
     has_previous = "_r_in_day = _d_rows AND _d_prev_last IS NOT NULL"
-    first = {
-        "rownum": "CAST(_d_later_rows + _r_in_day AS INT)",
-        "_prov_entry": "CASE WHEN appt_provider_id IS NOT NULL THEN _d_providers[appt_provider_id] END",
-    }
-    exprs = {"first_appt_w_prov": flag("coalesce(_prov_entry.seen_before, false)")}
+    first = {"rownum": "CAST(_d_later_rows + _r_in_day AS INT)"}
+    exprs = {}
     for out, label in _LAST_LABELS:
         exprs[out] = f"CAST(CASE WHEN {has_previous} THEN _d_prev_last.{label} ELSE 0 END AS INT)"
     exprs["days_last_appointment"] = gap_band("datediff(appt_day, _d_prev_day)")
@@ -171,6 +172,18 @@ def attach_day_features(rows: DataFrame, day_features: DataFrame,
     return out.drop(*internal)
 
 
+def attach_providers(rows: DataFrame, triples: DataFrame) -> DataFrame:
+    """Left join rows to their (patient, day, provider) triple.  The largest
+    key is one patient's visits to one provider on one day, and each row
+    receives only its own provider's columns."""
+    t = triples.withColumnsRenamed({"pat_id": "_t_pat", "appt_day": "_t_day",
+                                    "appt_provider_id": "_t_prov"})
+    joined = rows.join(t, (rows["pat_id"] == t["_t_pat"]) & (rows["appt_day"] == t["_t_day"])
+                       & (rows["appt_provider_id"] == t["_t_prov"]), "left")
+    joined = with_exprs(joined, {"first_appt_w_prov": flag("coalesce(_prov_seen_before, false)")})
+    return joined.drop("_t_pat", "_t_day", "_t_prov", "_prov_seen_before")
+
+
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
                  day_lookups=(), patient_lookup=None,
                  include_null_patients: bool = True) -> DataFrame:
@@ -181,16 +194,17 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
     those are still partitioned by (patient, day).  ``patient_lookup``
     receives the day table after the per-patient windows (partitioned by
     patient) and may join patient-level columns.  Everything added reaches
-    every row of that patient-day.  The row's provider entry is left in
-    ``_prov_entry``.
+    every row of that patient-day.  Provider attributes arrive as
+    ``_prov_<column>`` with ``_prov_has_row``.
     """
     if not include_null_patients:
         base = base.filter("pat_id IS NOT NULL")
     rows = number_within_day(base)
-    days = day_aggregates(rows).join(provider_days(rows, provider_attrs), ["pat_id", "appt_day"], "left")
+    days = day_aggregates(rows)
     for lookup in day_lookups:
         days = days.join(lookup(days.select("pat_id", "appt_day")), ["pat_id", "appt_day"], "left")
     days = day_history(days)
     if patient_lookup is not None:
         days = patient_lookup(days)
-    return attach_day_features(rows, days, include_null_patients)
+    located = attach_day_features(rows, days, include_null_patients)
+    return attach_providers(located, provider_days(rows, provider_attrs))

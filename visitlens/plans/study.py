@@ -280,9 +280,9 @@ class Study:
             include_null_patients=False)
         rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
         rows = with_exprs(rows.filter("appt_reason IS NOT NULL"), reasons.reason_flag_exprs())
-        known = "coalesce(_prov_entry.has_provider_row, false)"
-        prov = {c: f"CAST(CASE WHEN {known} THEN _prov_entry.{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
-        prov["appt_prov_usual_loc"] = flag(f"{known} AND _prov_entry.prov_usual_location_id = appt_location_id")
+        known = "coalesce(_prov_has_row, false)"
+        prov = {c: f"CAST(CASE WHEN {known} THEN _prov_{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
+        prov["appt_prov_usual_loc"] = flag(f"{known} AND _prov_prov_usual_location_id = appt_location_id")
         prov["insurance"] = "CAST(coalesce(insurance_type, 0) AS INT)"
         rows = with_exprs(rows, prov)
         return rows.select(*KEYED_COLUMNS, *CLINICAL_COLUMNS).distinct()
