@@ -20,6 +20,7 @@ from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
 from visitlens.operators.history import RATE_TYPE
 from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams
+from visitlens.plans.refresh import refresh_training_table, stage_snapshot
 from visitlens.plans.study import KEYED_COLUMNS, ZERO_RATE, Study
 from visitlens.sources import store
 from visitlens.sources.tables import read_tables
@@ -149,7 +150,7 @@ def appointment_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     """Persist the history stage as a new version and return the rows read
     back from it."""
     df = study(spark, tables_dir).prior_history
-    return store.replace_table(df, snapshot_location(spark, "appointment_history"))
+    return stage_snapshot(df, snapshot_location(spark, "appointment_history"))
 
 
 # ---- sites and the history stage --------------------------------------------
@@ -349,8 +350,9 @@ def training_table_location(spark: SparkSession) -> str:
 
 def appointment_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full reload of the training table; returns the rows now readable."""
-    df = study(spark, tables_dir).training_table
-    return store.replace_table(df, training_table_location(spark))
+    location = training_table_location(spark)
+    refresh_training_table(study(spark, tables_dir), location)
+    return store.read_current(spark, location)
 
 
 def appointment_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,7 +41,7 @@ def build_session(master: str | None = None, app_name: str = "visitlens",
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime-changeable recommendations on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         try:
             spark.conf.set(key, value)
