@@ -242,11 +242,13 @@ def recent_pregnancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     after the study start are visible."""
     s = study(spark, tables_dir)
     keys = s.attach_patients.select("appt_id", "pat_id", "appt_date").distinct()
+    # Decide once per (patient, day), then reach the visits by (patient, day).
+    days = keys.select("pat_id", "appt_date").distinct()
     preg = s.event_rollup(RECENT_PREGNANCY_CUTOFF).selectExpr("pat_id AS _preg_pat", "preg_date")
-    joined = keys.join(preg, keys["pat_id"] == preg["_preg_pat"], "left")
     recent = "preg_date > CAST(add_months(appt_date, -24) AS TIMESTAMP_NTZ)"
-    return select_exprs(joined, {"appt_id": "appt_id", "pat_id": "pat_id", "appt_date": "appt_date",
-                                 "preg": flag(recent)})
+    flags = select_exprs(days.join(preg, days["pat_id"] == preg["_preg_pat"], "left"),
+                         {"pat_id": "pat_id", "appt_date": "appt_date", "preg": flag(recent)})
+    return keys.join(flags, ["pat_id", "appt_date"]).select("appt_id", "pat_id", "appt_date", "preg")
 
 
 def patient_appointment_features(spark: SparkSession, tables_dir: str) -> DataFrame:

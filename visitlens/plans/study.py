@@ -247,17 +247,31 @@ class Study:
     def appointment_keys(self) -> DataFrame:
         return self.patient_appointment_features.select("appt_id", "pat_id", "appt_date").distinct()
 
+    @cached_property
+    def _day_policies(self) -> DataFrame:
+        """Live policies in force per (pat_id, appt_date).  Coverage depends
+        only on the patient and the day, so the interval join runs on
+        distinct patient-days (at most one per study day for any patient)
+        and visits pick the result up by an equi-join on (patient, day)."""
+        days = self.appointment_keys.select("pat_id", "appt_date").distinct()
+        return coverage.active_policies(days, self.t.coverage)
+
+    def _per_visit(self, day_rows: DataFrame) -> DataFrame:
+        keys = self.appointment_keys
+        return keys.join(day_rows, ["pat_id", "appt_date"])
+
     @cached_property
     def active_policies(self) -> DataFrame:
-        return coverage.active_policies(self.appointment_keys, self.t.coverage)
+        return self._per_visit(self._day_policies)
 
     @cached_property
     def payer_types(self) -> DataFrame:
-        return coverage.payer_types(self.active_policies, self.t.payer)
+        return self._per_visit(coverage.payer_types(self._day_policies, self.t.payer))
 
     @cached_property
     def latest_policy(self) -> DataFrame:
-        return coverage.latest_policy(self.payer_types, ["appt_id"])
+        typed = coverage.payer_types(self._day_policies, self.t.payer)
+        return self._per_visit(coverage.latest_policy(typed, ["pat_id", "appt_date"]))
 
     def _insurance_for_days(self, keys: DataFrame) -> DataFrame:
         """Insurance type per (pat_id, appt_day): the newest qualifying policy
