@@ -1,0 +1,24 @@
+"""The size check behind a dimension broadcast."""
+
+from __future__ import annotations
+
+from visitlens.operators.lookups import maybe_broadcast, within_limit
+
+
+def test_within_limit_on_both_sides(spark):
+    df = spark.range(10)
+    assert within_limit(df, limit=10)
+    assert not within_limit(df, limit=9)
+
+
+def test_broadcast_hint_only_when_checked(spark):
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(maybe_broadcast(small, True), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = big.join(maybe_broadcast(small, False), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain

@@ -79,7 +79,8 @@ def day_aggregates(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pat_id", "appt_day").agg(*[F.expr(a) for a in aggs])
 
 
-def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> DataFrame:
+def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None,
+                  broadcast_attrs: bool = False) -> DataFrame:
     """Distinct (pat_id, appt_day, appt_provider_id) triples with whether the
     patient saw that provider on an earlier day, plus optional provider
     attributes (``provider_attrs`` keyed by ``prov_id``), prefixed ``_prov_``.
@@ -95,6 +96,8 @@ def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> D
         attrs = provider_attrs.select(
             F.col("prov_id").alias("_attr_prov_id"),
             *[F.col(c).alias(f"_prov_{c}") for c in provider_attrs.columns if c != "prov_id"])
+        if broadcast_attrs:
+            attrs = F.broadcast(attrs)
         triples = (triples.join(attrs, triples["appt_provider_id"] == attrs["_attr_prov_id"], "left")
                    .withColumn("_prov_has_row", F.expr("_attr_prov_id IS NOT NULL"))
                    .drop("_attr_prov_id"))
@@ -186,7 +189,7 @@ def attach_providers(rows: DataFrame, triples: DataFrame) -> DataFrame:
 
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
                  day_lookups=(), patient_lookup=None,
-                 include_null_patients: bool = True) -> DataFrame:
+                 include_null_patients: bool = True, broadcast_attrs: bool = False) -> DataFrame:
     """Base rows with ``rownum`` and every history column.
 
     ``day_lookups`` are functions of the (pat_id, appt_day) keys returning a
@@ -195,7 +198,8 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
     receives the day table after the per-patient windows (partitioned by
     patient) and may join patient-level columns.  Everything added reaches
     every row of that patient-day.  Provider attributes arrive as
-    ``_prov_<column>`` with ``_prov_has_row``.
+    ``_prov_<column>`` with ``_prov_has_row``; ``broadcast_attrs`` says their
+    size was checked and they may be broadcast.
     """
     if not include_null_patients:
         base = base.filter("pat_id IS NOT NULL")
@@ -207,4 +211,4 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
     if patient_lookup is not None:
         days = patient_lookup(days)
     located = attach_day_features(rows, days, include_null_patients)
-    return attach_providers(located, provider_days(rows, provider_attrs))
+    return attach_providers(located, provider_days(rows, provider_attrs, broadcast_attrs))

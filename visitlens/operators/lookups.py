@@ -1,0 +1,26 @@
+"""Size-checked broadcast of dimension tables.
+
+A dimension that grows with the extract (providers, for instance) is
+broadcast only after its row count is measured within a limit; beyond it the
+join stays a shuffle join, where adaptive execution splits hot keys.  The
+count is one small job over a pruned scan and returns a single number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow dimension that are still cheap to ship to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def within_limit(bound: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``bound`` has at most ``limit`` rows; the count stops after
+    limit + 1 rows."""
+    return bound.limit(limit + 1).count() <= limit
+
+
+def maybe_broadcast(df: DataFrame, small_enough: bool) -> DataFrame:
+    """``df`` hinted for broadcast when its size bound was checked."""
+    return F.broadcast(df) if small_enough else df

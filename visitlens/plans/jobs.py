@@ -15,6 +15,7 @@ from visitlens.functions.text import flag, norm, select_exprs
 from visitlens.operators import appointments as appt_ops
 from visitlens.operators import bands
 from visitlens.operators import diagnoses as diag_ops
+from visitlens.operators import lookups
 from visitlens.operators import patients as pat_ops
 from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
@@ -277,6 +278,7 @@ def providers_with_appointments(spark: SparkSession, tables_dir: str) -> DataFra
 def _reasoned_with_providers(s: Study) -> DataFrame:
     r = s.reasoned_appointments
     pwa = s.providers_with_appointments.withColumnRenamed("prov_id", "_pwa_prov")
+    pwa = lookups.maybe_broadcast(pwa, s.providers_fit_broadcast)
     return r.join(pwa, r["appt_provider_id"] == pwa["_pwa_prov"], "left")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from visitlens.functions import rules
 from visitlens.functions.geo import haversine_miles
 from visitlens.functions.text import flag, select_exprs, with_exprs
-from visitlens.operators import (appointments, coverage, diagnoses, history, patients,
+from visitlens.operators import (appointments, coverage, diagnoses, history, lookups, patients,
                                  providers, reasons, sites)
 from visitlens.operators.appointments import DAY_FLAG_COLUMNS, LABEL_COLUMNS
 from visitlens.operators.bands import age_band, distance_band, rate_band, visit_frequency_band
@@ -238,6 +238,12 @@ class Study:
     def specialty_flags(self) -> DataFrame:
         return providers.specialty_flags(self.t.provider)
 
+    @cached_property
+    def providers_fit_broadcast(self) -> bool:
+        """Whether the provider table is within the broadcast row limit; it
+        bounds every provider lookup (all are subsets of it)."""
+        return lookups.within_limit(self.t.provider.select("prov_id"))
+
     @cached_property
     def providers_with_appointments(self) -> DataFrame:
         return providers.providers_with_appointments(self.specialty_flags, self.attach_patients)
@@ -291,7 +297,7 @@ class Study:
         rows = history.history_rows(
             self.base_rows, provider_attrs=self.specialty_flags, day_lookups=[self._insurance_for_days],
             patient_lookup=lambda days: self._profile_days(days, with_clinical=True),
-            include_null_patients=False)
+            include_null_patients=False, broadcast_attrs=self.providers_fit_broadcast)
         rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
         rows = with_exprs(rows.filter("appt_reason IS NOT NULL"), reasons.reason_flag_exprs())
         known = "coalesce(_prov_has_row, false)"
