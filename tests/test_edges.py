@@ -176,3 +176,14 @@ def test_duplicate_site_points_multiply_rows(spark):
     tables = _one_patient_tables()
     tables["site_coord"] = [("north clinic", "main", 42.0, -71.0), ("NORTH CLINIC", "main", 45.0, -71.0)]
     assert _study(spark, **tables).history_stage.count() == 2
+
+
+def test_monday_week_start(spark):
+    params = StudyParams(start=datetime(2015, 1, 1), as_of=datetime(2020, 1, 1), week_start="monday")
+    # 2016-01-04 is a Monday, 2016-01-09 a Saturday, 2016-01-10 a Sunday.
+    rows = [appointment(1, 1, when="2016-01-04 09:00"), appointment(2, 1, when="2016-01-09 09:00"),
+            appointment(3, 1, when="2016-01-10 09:00"), appointment(4, 1, when="2016-01-08 09:00")]
+    got = {r["appt_id"]: r for r in Study(make_tables(spark, appointment=rows), params).base_rows.collect()}
+    assert got[1]["weekday_1"] == 1
+    assert got[2]["weekend"] == 1 and got[3]["weekend"] == 1
+    assert got[4]["weekday_5"] == 1
