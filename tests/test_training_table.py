@@ -50,3 +50,23 @@ def test_full_reload_is_repeatable(spark, data_root):
     second = sorted(map(tuple, jobs.appointment_training_table(spark, folder).collect()), key=str)
     assert first == second
     assert len(first) == jobs.appointment_training_rows(spark, folder).count()
+
+
+def test_result_ignores_shuffle_partition_count(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(map(tuple, jobs.keyed_appointment_features(spark, folder).collect()), key=str)
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(map(tuple, jobs.keyed_appointment_features(spark, folder).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert a == b
+
+
+def test_history_snapshot_reads_back_what_was_computed(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    computed = sorted(map(tuple, jobs.prior_history(spark, folder).collect()), key=str)
+    written = sorted(map(tuple, jobs.appointment_history_snapshot(spark, folder).collect()), key=str)
+    assert computed == written
