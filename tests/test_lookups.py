@@ -22,3 +22,18 @@ def test_broadcast_hint_only_when_checked(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in plain
+
+
+def test_salted_provider_lookup_matches_broadcast(spark, data_root):
+    import os
+
+    from visitlens.operators import history
+    from visitlens.plans import jobs
+
+    s = jobs.study(spark, os.path.join(data_root, "odd"))
+    rows = history.number_within_day(s.base_rows)
+    broadcast = history.provider_days(rows, s.specialty_flags, broadcast_attrs=True)
+    salted = history.provider_days(rows, s.specialty_flags, broadcast_attrs=False)
+    a = sorted(map(tuple, broadcast.collect()), key=str)
+    b = sorted(map(tuple, salted.select(*broadcast.columns).collect()), key=str)
+    assert a == b and len(a) > 0

@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from visitlens.functions.text import cases, flag, with_exprs
 
 RATE_TYPE = "decimal(38,6)"
+# Salt count for the provider lookup when provider attributes are too many to
+# broadcast.
+PROVIDER_SALTS = 16
 HISTORY_COLUMNS = (
     "first_appt_w_prov", "last_appt_kept", "last_appt_can", "last_appt_resc", "last_appt_no_show",
     "days_last_appointment", "previous_appointments", "appointment_within_year",
@@ -98,9 +101,18 @@ def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None,
             *[F.col(c).alias(f"_prov_{c}") for c in provider_attrs.columns if c != "prov_id"])
         if broadcast_attrs:
             attrs = F.broadcast(attrs)
-        triples = (triples.join(attrs, triples["appt_provider_id"] == attrs["_attr_prov_id"], "left")
+            cond = triples["appt_provider_id"] == attrs["_attr_prov_id"]
+        else:
+            # A shared provider can hold a large share of all triples: spread
+            # its triples over PROVIDER_SALTS keys and give each provider row
+            # once per salt, so every triple still meets exactly one row.
+            triples = triples.withColumn("_salt", F.expr(f"pmod(hash(pat_id, appt_day), {PROVIDER_SALTS})"))
+            attrs = attrs.withColumn("_attr_salt", F.expr(f"explode(sequence(0, {PROVIDER_SALTS - 1}))"))
+            cond = ((triples["appt_provider_id"] == attrs["_attr_prov_id"])
+                    & (triples["_salt"] == attrs["_attr_salt"]))
+        triples = (triples.join(attrs, cond, "left")
                    .withColumn("_prov_has_row", F.expr("_attr_prov_id IS NOT NULL"))
-                   .drop("_attr_prov_id"))
+                   .drop("_attr_prov_id", "_attr_salt", "_salt"))
     return triples
 
 
