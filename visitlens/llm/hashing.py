@@ -103,18 +103,6 @@ SPACE_SEPARATORS = bytes([0x20, *range(0x09, 0x0E)])
 MARK_SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
-def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
-    """Hash of each run of ``width`` consecutive items."""
-    count = len(items) - width + 1
-    if count <= 0:
-        return np.zeros(0, U64)
-    out = np.zeros(count, U64)
-    for j in range(width):
-        out *= U64(BASE)
-        out += items[j:j + count]
-    return mix(out)
-
-
 class Stretches:
     """Hashes of arbitrary stretches of a sequence, from running sums."""
 
@@ -125,6 +113,13 @@ class Stretches:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(U64))
 
+    def rolling(self, width: int) -> np.ndarray:
+        """The hash of every stretch of ``width`` items."""
+        sums = self.sums[width:] - self.sums[:-width]
+        sums *= self.inverse[:len(sums)]
+        sums += U64(width)
+        return mix(sums)
+
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest value of each run of ``width`` consecutive values."""
@@ -138,12 +133,6 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def inside_rows(starts: np.ndarray, width: int, rows: np.ndarray) -> np.ndarray:
-    """Which of the windows at ``starts`` end in the row where they start; ``rows``: the row offsets."""
-    ends = rows[np.searchsorted(rows, starts, "right")]
-    return starts + width <= ends
-
-
 def as_long(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
