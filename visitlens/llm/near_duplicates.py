@@ -117,7 +117,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1))], pa.binary())], names=["doc_id", "shingles"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .mapInArrow(gather, "doc_id long, shingles binary"))
 
 
