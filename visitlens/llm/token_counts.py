@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.token_pieces import WordEncoder, vocabulary_path
+from visitlens.llm.token_pieces import vocabulary_path, word_encoder
 
 
 def encoded_lengths(docs: DataFrame, by: str, text: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def encoded_lengths(docs: DataFrame, by: str, text: str = "text", vocabulary: st
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(content.value)
+        encode = word_encoder(content.value)
         for batch in batches:
             sizes = [len(encode(x.as_py() or "")) // 4 for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=[by, "tokens"])

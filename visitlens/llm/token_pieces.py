@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
-#: Encoded words that a task keeps at once.
-CACHED_WORDS = 400_000
+#: Encoded words that a Python worker keeps at once.
+CACHED_WORDS = 800_000
 _CLOSING_MARK = re.compile(r"(?<=[A-Za-z])([,.])(?=\s|$)")
 
 
@@ -47,14 +48,21 @@ class WordEncoder:
         except KeyError:
             pass
         if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
+            # Frequent words were met early, so the later half goes.
+            for word in list(known)[CACHED_WORDS // 2:]:
+                del known[word]
         new = [w for w in set(words) if w not in known]
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[word] = np.array(encoding.ids, "<u4").tobytes()
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: bytes) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(vocabulary)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's pieces: (key, piece, start, length, ids_crc32).
@@ -69,7 +77,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence_tokens
     width = 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(content.value)
+        encode = word_encoder(content.value)
         for batch in batches:
             rows, pieces, lengths, sums = [], [], [], []
             for i, value in enumerate(batch.column(1)):
