@@ -61,7 +61,7 @@ class LanguageFilter:
         """counts: how often each language has each n-gram."""
         self.languages = languages
         share = counts / np.maximum(1, counts.sum(1, keepdims=True))
-        member = (share >= LEAST_SHARE) & (share >= LEAST_OF_BEST * share.max(0))
+        member = (share >= LEAST_SHARE) & (share >= LEAST_OF_BEST * share.max(0, initial=0))
         self.slices = np.zeros((FILTER_SLOTS, len(languages) + 7 >> 3), np.uint8)
         for number in range(len(languages)):
             for slot in self.slots(np.flatnonzero(member[number])):
