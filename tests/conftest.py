@@ -24,14 +24,11 @@ def data_root() -> str:
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[4]").appName("visitlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="visitlens-tests-"))
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="visitlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

@@ -52,3 +52,24 @@ def test_scan_reads_only_needed_columns(spark, extract):
     plan = _plan(jobs.specialty_frequency(spark, extract))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<prov_specialty_unscrubbed:string>" in scan
+
+
+@pytest.mark.parametrize("name", ["latest_policy", "active_policies", "payer_types", "insurance_code", "reason_flags",
+                                  "providers_with_appointments"])
+def test_lookups_read_no_clinical_tables(spark, extract, name):
+    plan = _plan(getattr(jobs, name)(spark, extract))
+    assert "clinical_event" not in plan and "zip_profile" not in plan
+
+
+def test_history_reads_the_appointments_three_times_at_most(spark, extract):
+    assert _plan(jobs.prior_history(spark, extract)).count("FileScan") <= 3
+
+
+def test_reason_text_is_in_no_exchange_of_the_training_table(spark, extract):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = jobs.appointment_training_rows(spark, extract)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "replace(appt_reason" in plan and " AS appt_reason#" in plan
+    assert "THEN  END AS appt_reason#" in plan

@@ -39,3 +39,23 @@ def test_identical_rows_survive_round_trip(spark):
     rows = [(1, "a"), (1, "a"), (2, None)]
     got = store.replace_table(spark.createDataFrame(rows, "k INT, v STRING"), loc)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_overlapping_writers_get_their_own_rows(spark, monkeypatch):
+    loc = _location(spark)
+    first = spark.createDataFrame([(1, "a")], "k INT, v STRING")
+    second = spark.createDataFrame([(2, "b")], "k INT, v STRING")
+    rows = {}
+    clock = store.time.time_ns
+
+    def while_the_first_finishes():
+        monkeypatch.setattr(store.time, "time_ns", clock)
+        rows["second"] = store.replace_table(second, loc).collect()
+        return clock()
+
+    monkeypatch.setattr(store.time, "time_ns", while_the_first_finishes)
+    rows["first"] = store.replace_table(first, loc).collect()
+    assert [tuple(r) for r in rows["first"]] == [(1, "a")]
+    assert [tuple(r) for r in rows["second"]] == [(2, "b")]
+    # The write that finished last is current.
+    assert [tuple(r) for r in store.read_current(spark, loc).collect()] == [(1, "a")]

@@ -70,7 +70,7 @@ def clean_reason_expr() -> str:
 
 
 def time_of_day_expr() -> str:
-    hour = "hour(coalesce(appt_date, appt_begintime))"
+    hour = "hour(appt_date)"
     return cases([(f"{hour} < 12", "'Morning'"), (f"{hour} BETWEEN 12 AND 13", "'Noon'"),
                   (f"{hour} BETWEEN 14 AND 18", "'Late noon'"), (f"{hour} > 18", "'Evening'")])
 

@@ -16,8 +16,8 @@ Every history feature of a visit looks only at the patient's visits on
   then their own provider's columns with one equi-join on (patient, day,
   provider).  Nothing is replicated across the visits of a day.
 
-The raw rows are exchanged on (patient, day); the day aggregate runs on that
-partitioning.  Same-provider history is decided on distinct (patient,
+Days are summed up straight from the visits, so they shrink before their
+exchange.  Same-provider history is decided on distinct (patient,
 provider, day) triples, whose window partitions are bounded the same way and
 which are reduced map-side before their exchange.
 """
@@ -28,11 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import cases, flag, with_exprs
+from visitlens.operators.providers import with_provider
 
 RATE_TYPE = "decimal(38,6)"
-# Salt count for the provider lookup when provider attributes are too many to
-# broadcast.
-PROVIDER_SALTS = 16
 HISTORY_COLUMNS = (
     "first_appt_w_prov", "last_appt_kept", "last_appt_can", "last_appt_resc", "last_appt_no_show",
     "days_last_appointment", "previous_appointments", "appointment_within_year",
@@ -60,30 +58,23 @@ def day_key(day: str) -> str:
 
 def number_within_day(base: DataFrame) -> DataFrame:
     """Number each (patient, day) group's rows newest first by timestamp,
-    then by appt_id.  This is the only window over raw rows.  Copies of one
-    visit share (timestamp, id), so they are adjacent in this order and the
-    first of each run marks one distinct appointment id."""
-    return with_exprs(base, {
-        "_r_in_day": f"row_number() OVER ({_IN_DAY})",
-        "_first_copy": flag(f"coalesce(lag(appt_id) OVER ({_IN_DAY}) <> appt_id, true)"),
-    })
-
-
-def day_aggregates(rows: DataFrame) -> DataFrame:
-    """One row per (patient, day) of the numbered rows."""
-    last = ", ".join(f"max(CASE WHEN _r_in_day = 1 THEN {label} END) AS {label}"
-                     for _, label in _LAST_LABELS)
+    then by appt_id.  This is the only window over raw rows."""
+    return with_exprs(base, {"_r_in_day": f"row_number() OVER ({_IN_DAY})"})
+
+
+def day_aggregates(base: DataFrame) -> DataFrame:
+    """One row per (patient, day), summed up before the exchange."""
+    labels = ", ".join(dict.fromkeys(label for _, label in _LAST_LABELS))
     aggs = ["count(1) AS _d_rows",
-            # appt_id values are never NULL and equal ids are copies of one
-            # visit (same day), so distinct ids per day add up across days.
-            "sum(_first_copy) AS _d_ids",
+            # Equal ids are copies of one visit (same day), so distinct ids
+            # per day add up across days.
+            "count(DISTINCT appt_id) AS _d_ids",
             *[f"sum({label}) AS _d_{label}" for _, label in _RATES],
-            f"struct({last}) AS _d_last"]
-    return rows.groupBy("pat_id", "appt_day").agg(*[F.expr(a) for a in aggs])
+            f"max_by(struct({labels}), struct(appt_ts, appt_id)) AS _d_last"]
+    return base.groupBy("pat_id", "appt_day").agg(*[F.expr(a) for a in aggs])
 
 
-def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None,
-                  broadcast_attrs: bool = False) -> DataFrame:
+def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> DataFrame:
     """Distinct (pat_id, appt_day, appt_provider_id) triples with whether the
     patient saw that provider on an earlier day, plus optional provider
     attributes (``provider_attrs`` keyed by ``prov_id``), prefixed ``_prov_``.
@@ -96,23 +87,10 @@ def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None,
         "_prov_seen_before",
         F.expr("min(appt_day) OVER (PARTITION BY pat_id, appt_provider_id) < appt_day"))
     if provider_attrs is not None:
-        attrs = provider_attrs.select(
-            F.col("prov_id").alias("_attr_prov_id"),
-            *[F.col(c).alias(f"_prov_{c}") for c in provider_attrs.columns if c != "prov_id"])
-        if broadcast_attrs:
-            attrs = F.broadcast(attrs)
-            cond = triples["appt_provider_id"] == attrs["_attr_prov_id"]
-        else:
-            # A shared provider can hold a large share of all triples: spread
-            # its triples over PROVIDER_SALTS keys and give each provider row
-            # once per salt, so every triple still meets exactly one row.
-            triples = triples.withColumn("_salt", F.expr(f"pmod(hash(pat_id, appt_day), {PROVIDER_SALTS})"))
-            attrs = attrs.withColumn("_attr_salt", F.expr(f"explode(sequence(0, {PROVIDER_SALTS - 1}))"))
-            cond = ((triples["appt_provider_id"] == attrs["_attr_prov_id"])
-                    & (triples["_salt"] == attrs["_attr_salt"]))
-        triples = (triples.join(attrs, cond, "left")
-                   .withColumn("_prov_has_row", F.expr("_attr_prov_id IS NOT NULL"))
-                   .drop("_attr_prov_id", "_attr_salt", "_salt"))
+        attrs = provider_attrs.withColumnsRenamed(
+            {c: f"_prov_{c}" for c in provider_attrs.columns if c != "prov_id"})
+        triples = (with_provider(triples, attrs, spread_by="pat_id, appt_day")
+                   .withColumnRenamed("_known_provider", "_prov_has_row"))
     return triples
 
 
@@ -141,28 +119,16 @@ def _truncated_rate(count_col: str, rows_col: str) -> str:
 
 
 def gap_band(gap: str) -> str:
-    return cases([(f"{gap} = 0", "0"), (f"{gap} = 1", "1"), (f"{gap} BETWEEN 2 AND 14", "2"),
+    return cases([(f"{gap} = 1", "1"), (f"{gap} BETWEEN 2 AND 14", "2"),
                   (f"{gap} > 14", "3")], cast="int")
 
 
 def _join_days(rows: DataFrame, day_features: DataFrame, include_null_patients: bool) -> DataFrame:
-    """Rows joined to their (patient, day) row.
-
-    Known patients use a plain equi-join on (pat_id, appt_day), which keeps
-    the rows' existing hash partitioning.  Rows without a patient form one
-    numbering group whose day table has at most one row per day of the study
-    window, so that small side is broadcast."""
+    """Rows joined to their (patient, day) row; rows without a patient meet
+    those of the same day."""
     d = day_features.withColumnsRenamed({"pat_id": "_k_pat", "appt_day": "_k_day"})
-    known = rows.filter("pat_id IS NOT NULL")
-    known_days = d.filter("_k_pat IS NOT NULL")
-    joined = known.join(known_days, (known["pat_id"] == known_days["_k_pat"])
-                        & (known["appt_day"] == known_days["_k_day"]))
-    if include_null_patients:
-        unknown = rows.filter("pat_id IS NULL")
-        unknown_days = F.broadcast(d.filter("_k_pat IS NULL"))
-        joined = joined.unionByName(
-            unknown.join(unknown_days, unknown["appt_day"] == unknown_days["_k_day"]))
-    return joined
+    same = rows["pat_id"].eqNullSafe(d["_k_pat"]) if include_null_patients else rows["pat_id"] == d["_k_pat"]
+    return rows.join(d, same & (rows["appt_day"] == d["_k_day"]))
 
 
 def attach_day_features(rows: DataFrame, day_features: DataFrame,
@@ -183,7 +149,7 @@ def attach_day_features(rows: DataFrame, day_features: DataFrame,
     exprs["no_prev_appt"] = flag("_d_prev_rows = 0")
     out = with_exprs(with_exprs(joined, first), exprs)
     internal = [c for c in out.columns
-                if c.startswith("_d_") or c.startswith("_k_") or c in ("_r_in_day", "_first_copy")]
+                if c.startswith(("_d_", "_k_")) or c == "_r_in_day"]
     return out.drop(*internal)
 
 
@@ -201,7 +167,7 @@ def attach_providers(rows: DataFrame, triples: DataFrame) -> DataFrame:
 
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
                  day_lookups=(), patient_lookup=None,
-                 include_null_patients: bool = True, broadcast_attrs: bool = False) -> DataFrame:
+                 include_null_patients: bool = True) -> DataFrame:
     """Base rows with ``rownum`` and every history column.
 
     ``day_lookups`` are functions of the (pat_id, appt_day) keys returning a
@@ -210,17 +176,16 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
     receives the day table after the per-patient windows (partitioned by
     patient) and may join patient-level columns.  Everything added reaches
     every row of that patient-day.  Provider attributes arrive as
-    ``_prov_<column>`` with ``_prov_has_row``; ``broadcast_attrs`` says their
-    size was checked and they may be broadcast.
+    ``_prov_<column>`` with ``_prov_has_row``.
     """
     if not include_null_patients:
         base = base.filter("pat_id IS NOT NULL")
     rows = number_within_day(base)
-    days = day_aggregates(rows)
+    days = day_aggregates(base)
     for lookup in day_lookups:
         days = days.join(lookup(days.select("pat_id", "appt_day")), ["pat_id", "appt_day"], "left")
     days = day_history(days)
     if patient_lookup is not None:
         days = patient_lookup(days)
     located = attach_day_features(rows, days, include_null_patients)
-    return attach_providers(located, provider_days(rows, provider_attrs, broadcast_attrs))
+    return attach_providers(located, provider_days(base, provider_attrs))

@@ -3,10 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitlens.functions import rules
 from visitlens.functions.text import any_of, flag, like_any, select_exprs, sql_str, text_eq
 
+# A provider shared by many patients is spread over this many join keys.
+PROVIDER_SALTS = 16
+
+
+def with_provider(rows: DataFrame, attrs: DataFrame, spread_by: str) -> DataFrame:
+    """Rows with the columns of their provider (``attrs``, keyed by prov_id)
+    and ``_known_provider``; a row without a known provider stays.
+
+    Rows of one provider are spread over salts by a hash of ``spread_by``, and
+    each provider is given once per salt.  Spark turns this into a broadcast
+    join where it has measured the provider side as small."""
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {PROVIDER_SALTS})"))
+    each = (attrs.withColumnRenamed("prov_id", "_attr_prov_id")
+            .withColumn("_attr_salt", F.expr(f"explode(sequence(0, {PROVIDER_SALTS - 1}))")))
+    same = (salted["appt_provider_id"] == each["_attr_prov_id"]) & (salted["_salt"] == each["_attr_salt"])
+    return (salted.join(each, same, "left")
+            .withColumn("_known_provider", F.expr("_attr_prov_id IS NOT NULL"))
+            .drop("_attr_prov_id", "_attr_salt", "_salt"))
+
 
 def specialty_flag_exprs() -> dict[str, str]:
     curated, raw = "prov_specialty_1", "prov_specialty_unscrubbed"

@@ -7,6 +7,8 @@ query reads the whole extract and its work grows with it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from visitlens.functions.text import flag, norm, select_exprs
 from visitlens.operators import appointments as appt_ops
 from visitlens.operators import bands
 from visitlens.operators import diagnoses as diag_ops
-from visitlens.operators import lookups
 from visitlens.operators import patients as pat_ops
+from visitlens.operators import providers as provider_ops
 from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
 from visitlens.operators.history import RATE_TYPE
@@ -164,15 +166,17 @@ def outcome_rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
                  no_show_perc=bands.rate_band(r("no_show_perc"), enough_year))
 
 
-def snapshot_location(spark: SparkSession, name: str) -> str:
-    return f"{store.shared_root(spark)}/visitlens/{name}"
+def snapshot_location(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A table's folder; each extract and set of parameters has its own."""
+    run = hashlib.sha256(f"{tables_dir.rstrip('/')} {DEFAULT_PARAMS}".encode()).hexdigest()[:16]
+    return f"{store.shared_root(spark)}/visitlens/{run}/{name}"
 
 
 def appointment_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persist the history stage as a new version and return the rows read
     back from it."""
     df = study(spark, tables_dir).prior_history
-    return stage_snapshot(df, snapshot_location(spark, "appointment_history"))
+    return stage_snapshot(df, snapshot_location(spark, tables_dir, "appointment_history"))
 
 
 # ---- sites and the history stage --------------------------------------------
@@ -279,7 +283,7 @@ def recent_pregnancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pregnancy recency with events up to the run's clock, so that events
     after the study start are visible."""
     s = study(spark, tables_dir)
-    keys = s.attach_patients.select("appt_id", "pat_id", "appt_date").distinct()
+    keys = s.appointment_keys
     # Decide once per (patient, day), then reach the visits by (patient, day).
     days = keys.select("pat_id", "appt_date").distinct()
     preg = s.event_rollup(RECENT_PREGNANCY_CUTOFF).selectExpr("pat_id AS _preg_pat", "preg_date")
@@ -296,7 +300,7 @@ def patient_appointment_features(spark: SparkSession, tables_dir: str) -> DataFr
 
 def reason_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight classes of each distinct cleaned reason text."""
-    return reason_ops.reason_flags(study(spark, tables_dir).patient_appointment_features)
+    return reason_ops.reason_flags(study(spark, tables_dir).patient_visits)
 
 
 def reasoned_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,10 +322,7 @@ def providers_with_appointments(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _reasoned_with_providers(s: Study) -> DataFrame:
-    r = s.reasoned_appointments
-    pwa = s.providers_with_appointments.withColumnRenamed("prov_id", "_pwa_prov")
-    pwa = lookups.maybe_broadcast(pwa, s.providers_fit_broadcast)
-    return r.join(pwa, r["appt_provider_id"] == pwa["_pwa_prov"], "left")
+    return provider_ops.with_provider(s.reasoned_appointments, s.specialty_flags, spread_by="pat_id, appt_date")
 
 
 def usual_location_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,15 +403,10 @@ def merge_diagnosis_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_exprs(k, exprs)
 
 
-def training_table_location(spark: SparkSession) -> str:
-    return snapshot_location(spark, "appointment_training_table")
-
-
 def appointment_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full reload of the training table; returns the rows now readable."""
-    location = training_table_location(spark)
-    refresh_training_table(study(spark, tables_dir), location)
-    return store.read_current(spark, location)
+    """Full reload of the training table; returns the rows that this run wrote."""
+    location = snapshot_location(spark, tables_dir, "appointment_training_table")
+    return spark.read.parquet(refresh_training_table(study(spark, tables_dir), location))
 
 
 def appointment_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

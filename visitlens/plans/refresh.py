@@ -16,5 +16,5 @@ def refresh_training_table(study: Study, target: str) -> str:
 
 def stage_snapshot(df: DataFrame, location: str) -> DataFrame:
     """Persist an intermediate stage for reuse and return the rows read back
-    from the written copy (later readers see this version or a newer one)."""
+    from this written copy."""
     return store.replace_table(df, location)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from visitlens.functions import rules
 from visitlens.functions.geo import haversine_miles
 from visitlens.functions.text import flag, select_exprs, with_exprs
-from visitlens.operators import (appointments, coverage, diagnoses, history, lookups, patients,
+from visitlens.operators import (appointments, coverage, diagnoses, history, patients,
                                  providers, reasons, sites)
 from visitlens.operators.appointments import DAY_FLAG_COLUMNS, LABEL_COLUMNS
 from visitlens.operators.bands import age_band, distance_band, rate_band, visit_frequency_band
@@ -163,6 +163,11 @@ class Study:
     def patient_profile(self) -> DataFrame:
         return patients.patient_profile(self.zip_enriched, self.event_rollup())
 
+    @cached_property
+    def patient_visits(self) -> DataFrame:
+        """Window visits of live patients, before anything is attached."""
+        return self.base_rows.join(self.patients_with_appointments.select("pat_id"), "pat_id", "left_semi")
+
     # ---- diagnoses from the problem list and assessments -------------
     @cached_property
     def clinical_code_flags(self) -> DataFrame:
@@ -238,20 +243,14 @@ class Study:
     def specialty_flags(self) -> DataFrame:
         return providers.specialty_flags(self.t.provider)
 
-    @cached_property
-    def providers_fit_broadcast(self) -> bool:
-        """Whether the provider table is within the broadcast row limit; it
-        bounds every provider lookup (all are subsets of it)."""
-        return lookups.within_limit(self.t.provider.select("prov_id"))
-
     @cached_property
     def providers_with_appointments(self) -> DataFrame:
-        return providers.providers_with_appointments(self.specialty_flags, self.attach_patients)
+        return providers.providers_with_appointments(self.specialty_flags, self.patient_visits)
 
     # ---- coverage -----------------------------------------------------
     @cached_property
     def appointment_keys(self) -> DataFrame:
-        return self.patient_appointment_features.select("appt_id", "pat_id", "appt_date").distinct()
+        return self.patient_visits.selectExpr("appt_id", "pat_id", "appt_day AS appt_date").distinct()
 
     @cached_property
     def _day_policies(self) -> DataFrame:
@@ -294,12 +293,16 @@ class Study:
         """The 57 training columns plus five identifiers, one distinct row per
         kept feature row, before the clinical merge; the clinical rollup
         columns ride along (they are a function of the patient)."""
+        return self._keyed_rows(with_exprs(self.base_rows, reasons.reason_flag_exprs()))
+
+    def _keyed_rows(self, base: DataFrame) -> DataFrame:
+        """Keyed rows of visits whose reasons are classified already."""
         rows = history.history_rows(
-            self.base_rows, provider_attrs=self.specialty_flags, day_lookups=[self._insurance_for_days],
+            base, provider_attrs=self.specialty_flags, day_lookups=[self._insurance_for_days],
             patient_lookup=lambda days: self._profile_days(days, with_clinical=True),
-            include_null_patients=False, broadcast_attrs=self.providers_fit_broadcast)
+            include_null_patients=False)
         rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
-        rows = with_exprs(rows.filter("appt_reason IS NOT NULL"), reasons.reason_flag_exprs())
+        rows = rows.filter("appt_reason IS NOT NULL")
         known = "coalesce(_prov_has_row, false)"
         prov = {c: f"CAST(CASE WHEN {known} THEN _prov_{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
         prov["appt_prov_usual_loc"] = flag(f"{known} AND _prov_prov_usual_location_id = appt_location_id")
@@ -311,4 +314,8 @@ class Study:
     def training_table(self) -> DataFrame:
         exprs = {c: c for c in TRAINING_COLUMNS}
         exprs.update({c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
-        return select_exprs(self.keyed_features, exprs)
+        # Rows of one appt_id are copies, so the text isn't needed to tell rows
+        # apart; only whether there is one travels on.
+        classified = with_exprs(self.base_rows, reasons.reason_flag_exprs())
+        short = with_exprs(classified, {"appt_reason": "CASE WHEN appt_reason IS NOT NULL THEN '' END"})
+        return select_exprs(self._keyed_rows(short), exprs)

@@ -36,14 +36,3 @@ def build_session(master: str | None = None, app_name: str = "visitlens",
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime-changeable recommendations on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.ui."):
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass

@@ -75,8 +75,3 @@ SCHEMAS: dict[str, StructType] = {
     "payer": PAYER,
     "diagnosis_entry": DIAGNOSIS_ENTRY,
 }
-
-# Lookup tables whose rows do not grow with the extract (site list, site
-# geocodes, ZIP profile, code dictionary, payer plans).  Their size is bounded
-# by the reference data they describe, so they are broadcast.
-FIXED_TABLES = frozenset({"clinic_site", "site_coord", "zip_profile", "event_code", "payer"})

@@ -1,11 +1,11 @@
 """Versioned table store for stage snapshots and the training table.
 
-A write goes to a new version folder under the table's location; Parquet's
-commit protocol marks a finished write with ``_SUCCESS``.  Readers take the
-newest finished version, so they see either the previous rows or the new ones,
-never a mix; a stopped write leaves an unfinished folder that no reader picks,
-and the earlier version stays readable.  Nothing is deleted: older versions are
-left for the operator's retention policy.
+A write goes to a version folder of its own under the table's location and,
+when it has finished, leaves a mark with the time.  Readers take the version
+with the latest mark, so they see either the previous rows or the new ones,
+never a mix; a stopped write leaves an unmarked folder that no reader picks.
+Nothing is deleted: older versions are left for the operator's retention
+policy.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Folder of empty files that name the finished versions.
+FINISHED = "_finished"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,7 +35,6 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="visitlens-store-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -45,18 +46,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def finished_versions(spark: SparkSession, location: str) -> list[str]:
-    """Finished version folders of a table location, oldest first."""
-    fs, base = _fs(spark, location)
-    if not fs.exists(base):
+    """Version folders of a table location, in the order in which their writes finished."""
+    fs, marks = _fs(spark, f"{location.rstrip('/')}/{FINISHED}")
+    if not fs.exists(marks):
         return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(name)
-    return sorted(out)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(marks))
+    return [name.split("-", 1)[1] for name in names]
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
@@ -65,11 +60,13 @@ def current_version(spark: SparkSession, location: str) -> str | None:
 
 
 def write_version(df: DataFrame, location: str) -> str:
-    """Write ``df`` as a new version of the table at ``location``; it becomes
-    current only once the write has finished."""
-    name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    """Write ``df`` as a new version of the table at ``location``; the write
+    that finishes last is the current version."""
+    name = f"v{uuid.uuid4().hex}"
     path = f"{location.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
+    fs, mark = _fs(df.sparkSession, f"{location.rstrip('/')}/{FINISHED}/{time.time_ns():020d}-{name}")
+    fs.create(mark).close()
     return path
 
 
@@ -81,7 +78,6 @@ def read_current(spark: SparkSession, location: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, location: str) -> DataFrame:
-    """Full reload: write a new version, then return what readers now see."""
-    spark = df.sparkSession
-    write_version(df, location)
-    return read_current(spark, location)
+    """Full reload: write a new version and return the rows of that version,
+    whatever other runs have written meanwhile."""
+    return df.sparkSession.read.parquet(write_version(df, location))
