@@ -18,12 +18,15 @@ from visitlens.llm.shared_files import written
 
 REPEATED_BYTES = 200
 ANCHOR_BYTES = 64
+#: Anchor of the parts into which pieces are cut where very many differ.
+PART_ANCHOR_BYTES = 180
 #: Bytes of pieces whose transforms one step merges.
 MERGED_BYTES = 1 << 20
 PIECE = "block int, key long, content long, piece binary"
 RANGE = f"{shared.ANSWER}, first int, past int"
-#: More kinds of answers: a window that occurs elsewhere; a range of such windows in a piece.
-WINDOW_ELSEWHERE, WINDOWS_ELSEWHERE = 4, 5
+#: More kinds of answers: a window that occurs elsewhere; a range of such windows in a piece; a part of a
+#: piece that stands elsewhere; one to be compared window by window.
+WINDOW_ELSEWHERE, WINDOWS_ELSEWHERE, PART_ELSEWHERE, PART_COMPARE = 4, 5, 6, 7
 
 
 class ByteBlock:
@@ -69,18 +72,32 @@ class ByteBlock:
         """One piece of each content that got this answer."""
         return self.one[lookup(shared.answers_of(answers, kind), self.content[self.one])]
 
-    def compared(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, hash and number in the block of each window that is counted on its own."""
-        own = self.named(answers, shared.COMPARE)
-        at = [np.zeros(0, np.int64)]
-        hashes = [np.zeros(0, np.uint64)]
-        for i in own.tolist():
-            part = BYTE_VALUES[self.data[self.first[i]:self.past[i] + REPEATED_BYTES - 1]]
-            at.append(np.arange(self.first[i], self.past[i]))
-            hashes.append(Stretches(part).rolling(REPEATED_BYTES))
-        at, hashes = np.concatenate(at), np.concatenate(hashes)
-        _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        return at, hashes, count[number] if len(at) else at
+class Parts:
+    """Shorter stretches of the pieces that share an anchor with very many others."""
+
+    def __init__(self, own: ByteBlock, answers: pa.Table):
+        chosen = own.named(answers, shared.COMPARE)
+        first, end = own.first[chosen], own.past[chosen] + REPEATED_BYTES - 1
+        rows = np.concatenate(([0], np.cumsum(end - first)))
+        items = BYTE_VALUES[own.data[shared.expanded(first, end)]]
+        self.stretches = Stretches(items)
+        self.key, self.content, self.first, self.past = shared.pieces(items, rows, REPEATED_BYTES, PART_ANCHOR_BYTES)
+        #: What to add for the place in the block.
+        self.shift = (first - rows[:-1])[np.searchsorted(rows, self.first, "right") - 1]
+        self.one, self.copies = counted(self.content)
+
+    def windows(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Place in the block and hash of each window that is counted on its own; one row a hash, and how many each has."""
+        own = self.one[lookup(shared.answers_of(answers, PART_COMPARE), self.content[self.one])]
+        at = shared.expanded(self.first[own], self.past[own])
+        window = self.stretches.hashes(at, at + REPEATED_BYTES)
+        return (at + np.repeat(self.shift[own], self.past[own] - self.first[own]), window, *counted(window))
+
+
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different value, and for every place how often its value occurs."""
+    _, one, number, count = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    return one, count[number]
 
 
 def _block(table: pa.Table) -> int:
@@ -92,14 +109,15 @@ def _ask_pieces(table: pa.Table) -> pa.Table:
     return shared.ask_rows(_block(table), own.key[own.one], own.content[own.one], own.count)
 
 
-def _ask_windows(own: ByteBlock, block: int, answers: pa.Table) -> pa.Table:
-    _, window, count = own.compared(answers)
-    window, one = np.unique(window, return_index=True)
-    return shared.ask_rows(block, window, window, count[one])
+def _ask_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
+    if not table.num_rows or not answers.num_rows:
+        return shared.ask_rows(0, *(np.zeros(0, np.int64),) * 3)
+    _, window, one, count = Parts(ByteBlock(table), answers).windows(answers)
+    return shared.ask_rows(_block(table), window[one], window[one], count[one])
 
 
 def _ask_further(table: pa.Table, answers: pa.Table) -> pa.Table:
-    """Pieces to merge with others of their anchor, with their bytes; and windows to count, without."""
+    """Pieces to merge with others of their anchor, with their bytes; and parts of pieces, without."""
     if not table.num_rows or not answers.num_rows:
         return pa.Table.from_batches([], pa.schema([("block", pa.int32()), ("key", pa.int64()), ("content", pa.int64()),
                                                     ("value", pa.int64()), ("piece", pa.binary())]))
@@ -107,9 +125,10 @@ def _ask_further(table: pa.Table, answers: pa.Table) -> pa.Table:
     merged = own.named(answers, shared.MERGE)
     piece = [own.data[a:b + REPEATED_BYTES - 1].tobytes() for a, b in zip(own.first[merged], own.past[merged], strict=True)]
     rows = shared.ask_rows(_block(table), own.key[merged], own.content[merged], np.zeros(len(merged), np.int64))
-    windows = _ask_windows(own, _block(table), answers)
+    parts = Parts(own, answers)
+    asked = shared.ask_rows(_block(table), *(x[parts.one] for x in (parts.key, parts.content, parts.copies)))
     return pa.concat_tables([rows.append_column("piece", pa.array(piece, pa.binary())),
-                             windows.append_column("piece", pa.nulls(len(windows), pa.binary()))])
+                             asked.append_column("piece", pa.nulls(len(asked), pa.binary()))])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +160,9 @@ def _remove(names: list[str]):
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         own = ByteBlock(table)
         whole = (own.copies > 1) | lookup(shared.answers_of(answers, shared.ELSEWHERE), own.content)
-        at, window, count = own.compared(answers)
+        parts = Parts(own, answers)
+        again = (parts.copies > 1) | lookup(shared.answers_of(answers, PART_ELSEWHERE), parts.content)
+        at, window, _, count = parts.windows(answers)
         at = at[(count > 1) | lookup(shared.answers_of(answers, WINDOW_ELSEWHERE), window)]
         ranges = answers.filter(pc.equal(answers["kind"], WINDOWS_ELSEWHERE))
         order = np.argsort(own.content[own.one])
@@ -149,8 +170,8 @@ def _remove(names: list[str]):
         base = own.first[own.one[order[np.searchsorted(sorted_content, ranges["content"].to_numpy().view(np.uint64))]]] \
             if len(ranges) else np.zeros(0, np.int64)
         at = np.concatenate((at, own.held_twice()))
-        first = np.concatenate((own.first[whole], at, base + ranges["first"].to_numpy())).astype(np.int64)
-        past = np.concatenate((own.past[whole], at + 1, base + ranges["past"].to_numpy())).astype(np.int64)
+        first = np.concatenate((own.first[whole], (parts.first + parts.shift)[again], at, base + ranges["first"].to_numpy())).astype(np.int64)
+        past = np.concatenate((own.past[whole], (parts.past + parts.shift)[again], at + 1, base + ranges["past"].to_numpy())).astype(np.int64)
         document = np.searchsorted(own.offsets, first, "right") - 1
         # A gap between texts keeps removed runs of neighbours apart.
         begin, end = shared.covered(first + document, past + document, REPEATED_BYTES)
@@ -184,8 +205,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     Blocks first ask which of their pieces stand elsewhere as a whole.  Different pieces with one
     anchor are settled by merging Burrows-Wheeler transforms; where an anchor has more than
-    ``MERGED_PIECES`` different ones, their windows are counted instead, so that they spread over
-    all tasks."""
+    ``MERGED_PIECES`` different ones, shorter parts of them and then single windows are counted
+    instead, so that they spread over all tasks."""
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "block")
     blocked, blocks = shared.in_blocks(docs)
     texts = blocked.select("block", "text")
@@ -195,10 +216,14 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     further = written(shared.with_answers(texts, open_kinds, _ask_further, f"{shared.ASK}, piece binary"))
     merged = (further.where("piece is not null").select("block", "key", "content", "piece")
               .repartition(parts, "key").mapInArrow(_merge, RANGE))
-    windows = (shared.settle(further.where("piece is null").drop("piece"), parts, earliest=False)
+    asked = further.where("piece is null").drop("piece")
+    parted = written(shared.settle(asked, parts, earliest=False)
+                     .withColumn("kind", F.expr(f"if(kind = {shared.ELSEWHERE}, {PART_ELSEWHERE}, {PART_COMPARE})")))
+    left = answers.where(F.col("kind") == shared.COMPARE).unionByName(parted.where(F.col("kind") == PART_COMPARE))
+    windows = (shared.settle(shared.with_answers(texts, left, _ask_windows, shared.ASK), parts, earliest=False)
                .where(F.col("kind") == shared.ELSEWHERE).withColumn("kind", F.lit(WINDOW_ELSEWHERE)))
     none = F.lit(None).cast("int")
-    known = answers.unionByName(windows).withColumns({"first": none, "past": none}).unionByName(merged)
+    known = answers.unionByName(parted).unionByName(windows).withColumns({"first": none, "past": none}).unionByName(merged)
     schema = StructType(list(docs.schema)).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     return shared.with_answers(blocked, known, _remove(schema.names), schema)
 
