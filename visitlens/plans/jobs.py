@@ -22,7 +22,8 @@ from visitlens.operators import providers as provider_ops
 from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
 from visitlens.operators.history import RATE_TYPE
-from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams
+from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams, add_months
+from visitlens.plans.no_show import score_no_shows
 from visitlens.plans.refresh import refresh_training_table, stage_snapshot
 from visitlens.plans.study import KEYED_COLUMNS, ZERO_RATE, Study
 from visitlens.sources import store
@@ -414,6 +415,13 @@ def appointment_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame
     return study(spark, tables_dir).training_table
 
 
+def no_show_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No-show probability of every training row, learned from all but the study's last year."""
+    run = study(spark, tables_dir)
+    rows = stage_snapshot(run.identified_training_rows, snapshot_location(spark, tables_dir, "no_show_rows"))
+    return score_no_shows(rows, add_months(run.params.end, -12))
+
+
 # ---- profiling reports ------------------------------------------------------
 
 def specialty_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -312,7 +312,12 @@ class Study:
 
     @cached_property
     def training_table(self) -> DataFrame:
-        exprs = {c: c for c in TRAINING_COLUMNS}
+        return self.identified_training_rows.select(*TRAINING_COLUMNS)
+
+    @cached_property
+    def identified_training_rows(self) -> DataFrame:
+        """The training rows with the visit, patient and day they belong to."""
+        exprs = {c: c for c in ("appt_id", "pat_id", "appt_date", *TRAINING_COLUMNS)}
         exprs.update({c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
         # Rows of one appt_id are copies, so the text isn't needed to tell rows
         # apart; only whether there is one travels on.
