@@ -22,6 +22,7 @@ from visitlens.operators import providers as provider_ops
 from visitlens.operators import reasons as reason_ops
 from visitlens.operators import sites as site_ops
 from visitlens.operators.history import RATE_TYPE
+from visitlens.operators.references import audit_references
 from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams, add_months
 from visitlens.plans.no_show import score_no_shows
 from visitlens.plans.refresh import refresh_training_table, stage_snapshot
@@ -438,3 +439,8 @@ def no_show_rate_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("count(1) AS n"), F.expr("sum(appt_no_show) AS _no_shows"))
     rate = f"CAST(CAST((_no_shows * 1000000) div n AS DECIMAL(38,0)) / 1000000 AS {RATE_TYPE})"
     return select_exprs(grouped, {"reason": "reason", "n": "n", "no_show_rate": rate}).orderBy(F.desc("n"))
+
+
+def reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between the tables that find no row or several, to be looked at before a reload."""
+    return audit_references(read_tables(spark, tables_dir), DEFAULT_PARAMS.site_source)
