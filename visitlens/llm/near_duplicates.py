@@ -66,7 +66,9 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     A list belongs to two values that follow each other in a sketch.  Two sets of at most
     ``SKETCH_VALUES`` shingles above the limit always share such a list, larger ones but for one
     pair in ten million.  In a list, every member is paired with the most central ones: those
-    that share most of their own lists, as an original does whose copies were edited here and there."""
+    that share most of their own lists, as an original does whose copies were edited here and there.
+    Two outer members of a list of more than ``PIVOTS`` sets may thus be left out, although they are
+    similar enough to each other but to none of the central ones."""
     lists = sets.selectExpr("doc_id", "size(sketch) as lists",
                             "explode(transform(slice(sketch, 1, size(sketch) - 1), (v, i) -> xxhash64(v, sketch[i + 1]))) as list")
     sizes = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
