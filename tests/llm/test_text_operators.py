@@ -60,7 +60,10 @@ def words(text, pattern=r"[^ \t-\r]+", fold=True):
     return re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), text or "") if fold else text or "")
 
 
-def test_near_duplicates(spark, docs, empty):
+@pytest.mark.parametrize("pivots", [near_duplicates.PIVOTS, 0])
+def test_near_duplicates(spark, docs, empty, monkeypatch, pivots):
+    """Without central members, the second search finds all links by itself."""
+    monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
     sets = [frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset() for w in map(words, TEXTS)]
     parent = list(range(len(sets)))
     for _ in sets:

@@ -17,7 +17,7 @@ SHINGLE_WORDS = 5
 #: Two documents are linked if they share this percentage of their joint shingles.
 LEAST_PERCENT = 75
 SKETCH_VALUES = 32
-#: Members of an inverted list that all others are compared with; shorter lists are compared in full.
+#: Members of an inverted list that all others are compared with first; a second search covers the rest.
 PIVOTS = 5
 #: Sketches of this estimated percentage are compared in full: four standard errors below the limit.
 ESTIMATED_PERCENT = 45
@@ -60,27 +60,67 @@ def sketches(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that may be similar enough, from inverted lists of retained values.
+def inverted_lists(sets: DataFrame) -> DataFrame:
+    """(list, doc_id, n_shingles, lists, members): the lists of retained values that hold several sets.
 
     A list belongs to two values that follow each other in a sketch.  Two sets of at most
     ``SKETCH_VALUES`` shingles above the limit always share such a list, larger ones but for one
-    pair in ten million.  In a list, every member is paired with the most central ones: those
-    that share most of their own lists, as an original does whose copies were edited here and there.
-    Two outer members of a list of more than ``PIVOTS`` sets may thus be left out, although they are
-    similar enough to each other but to none of the central ones."""
-    lists = sets.selectExpr("doc_id", "size(sketch) as lists",
+    pair in ten million."""
+    lists = sets.selectExpr("doc_id", "n_shingles", "size(sketch) as lists",
                             "explode(transform(slice(sketch, 1, size(sketch) - 1), (v, i) -> xxhash64(v, sketch[i + 1]))) as list")
     sizes = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
-    shared = written(lists.join(sizes, "list"))
-    central = shared.groupBy("doc_id").agg((F.count("*") / F.first("lists")).alias("central"))
-    ranked = shared.join(central, "doc_id").select("list", "doc_id", "central")
+    return written(lists.join(sizes, "list"))
+
+
+def central_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member of a list with the list's most central ones.
+
+    Central are those that share most of their own lists, as an original does whose copies were
+    edited here and there.  This covers lists of up to ``PIVOTS`` sets; ``outer_pairs`` finds the
+    others."""
+    central = lists.groupBy("doc_id").agg((F.count("*") / F.first("lists")).alias("central"))
+    ranked = lists.join(central, "doc_id").select("list", "doc_id", "central")
     pivots = (ranked.withColumn("rank", F.row_number().over(Window.partitionBy("list").orderBy(F.desc("central"), "doc_id")))
               .where(F.col("rank") <= PIVOTS).select("list", F.col("doc_id").alias("pivot")))
-    return (shared.join(pivots, "list").where("doc_id <> pivot")
+    return (lists.join(pivots, "list").where("doc_id <> pivot")
             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
 
 
+def lone_shingles(shingles: DataFrame) -> DataFrame:
+    """(doc_id, lone): how many shingles of a set no other one of the sets has."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+            owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(np.concatenate(sets))], names=["doc_id", "shingle"])
+
+    return (shingles.mapInArrow(explode, "doc_id long, shingle long").groupBy("shingle")
+            .agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id")).where("sets = 1")
+            .groupBy("doc_id").agg(F.count("*").alias("lone")))
+
+
+def outer_pairs(crowded: DataFrame, shingles: DataFrame, group: DataFrame) -> DataFrame:
+    """All pairs (a, b) in crowded lists that may be similar enough and are not connected yet.
+
+    Shingles that only one set has are shared with none.  If that leaves s of the n shingles of a
+    set, its partners have at most s * (100 + p) / p - n shingles, p being the limit in percent.
+    Most copies with many edits of their own have no partner by this rule, and two sets that both
+    allow only smaller partners are never paired, so few pairs are left of a large group."""
+    most = f"(100 + {LEAST_PERCENT}) * (n_shingles - coalesce(lone, 0)) div {LEAST_PERCENT} - n_shingles"
+    members = (crowded.join(lone_shingles(shingles), "doc_id", "left").join(group.toDF("doc_id", "component"), "doc_id", "left")
+               .selectExpr("list", "doc_id", "n_shingles as n", f"{most} as most", "coalesce(component, doc_id) as component")
+               .where(f"100 * most >= {LEAST_PERCENT} * n"))
+    members = written(members)
+    main = (members.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main")))
+    outside = members.join(main, "list").where("component <> main").alias("x")
+    return (outside.join(members.alias("y"), F.expr(
+        "x.list = y.list and x.component <> y.component and (y.component = x.main or x.doc_id < y.doc_id) "
+        "and y.n <= x.most and x.n <= y.most"))
+        .selectExpr("least(x.doc_id, y.doc_id) as a", "greatest(x.doc_id, y.doc_id) as b").distinct())
+
+
 def estimated(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds ``estimate``: the percentage of the union's sketch that lies in both; drops hopeless pairs."""
     side = sets.select("doc_id", "n_shingles", "sketch")
@@ -126,10 +166,14 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Enough of the pairs above the limit to connect all that are connected.
 
-    First each set is compared with the partner whose sketch is most alike; then only pairs that
-    are not connected yet are."""
-    pairs = written(estimated(candidate_pairs(sets), sets))
-    shingles = written(shingles_of(docs, pairs.selectExpr("explode(array(a, b)) as doc_id").distinct()))
+    First each set is compared with the central one whose sketch is most alike, then with the other
+    central ones, and at last with all members of its lists; always only where the two are not
+    connected yet."""
+    lists = inverted_lists(sets)
+    crowded = lists.where(F.col("members") > PIVOTS)
+    pairs = written(estimated(central_pairs(lists), sets))
+    wanted = pairs.selectExpr("explode(array(a, b)) as doc_id").unionByName(crowded.select("doc_id")).distinct()
+    shingles = written(shingles_of(docs, wanted))
     ends = pairs.unionByName(pairs.selectExpr("b as a", "a as b", "estimate"))
     best = (ends.groupBy("a").agg(F.max(F.struct("estimate", -F.col("b"))).alias("best"))
             .select("a", (-F.col("best.col2")).alias("b")).selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
@@ -138,7 +182,10 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     rest = (pairs.join(best, ["a", "b"], "left_anti")
             .join(group.toDF("a", "group_a"), "a", "left").join(group.toDF("b", "group_b"), "b", "left")
             .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    return found.unionByName(verified(rest, shingles))
+    found = written(found.unionByName(verified(rest, shingles)))
+    in_crowds = shingles.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+    outer = outer_pairs(crowded, in_crowds, components(found)).join(pairs, ["a", "b"], "left_anti")
+    return found.unionByName(verified(estimated(outer, sets), shingles))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
