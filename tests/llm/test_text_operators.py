@@ -194,6 +194,16 @@ def test_fingerprints(docs, empty):
     assert fingerprints.edited_likeness(empty).count() == 0
 
 
+def test_fingerprints_of_short_texts(spark):
+    """A half-replaced short text stays more like its original than an unrelated one."""
+    rng = random.Random(8)
+    letters = "etaoinshrdlucmfwyp"
+    rows = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(40))[:n] for n in range(60, 160, 2)]
+    got = fingerprints.edited_likeness(spark.createDataFrame(list(enumerate(rows)), "doc_id LONG, text STRING")).collect()
+    assert np.mean([r.near_edited > r.near_next for r in got]) > 0.95
+    assert np.mean([r.near_edited for r in got]) > 0.3 > 0.15 > np.mean([r.near_next for r in got])
+
+
 def test_languages(spark, empty):
     rng = random.Random(2)
     kinds = {"aa": ["lorim", "banto", "kel"], "bb": ["üsto", "wrek", "plonk"]}

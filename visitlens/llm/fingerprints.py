@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.hashing import text_buffers
+from visitlens.llm.hashing import spans, text_buffers
 from visitlens.llm.rare_features import LEVELS, as_text, digests, level_counts, likeness, rarity_ranks
 
 RANGE_BYTES = 8 << 20
+#: Characters of a range whose digests are held at once.
+PART_CHARS = 1 << 18
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
 
@@ -79,15 +81,19 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     def compare(table: pa.Table, head: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "descending"), ("text", "descending")])
         texts = [*table["text"].to_pylist(), *head["head"].to_pylist()[:1]]
-        edited = [x[:len(x) - len(x) // 2] + y[:len(x) // 2] for x, y in zip(texts, texts[1:], strict=False)]
-        own = digests(*text_buffers(pa.array(texts, pa.large_string())), ranks.value)
-        other = digests(*text_buffers(pa.array(edited, pa.large_string())), ranks.value)
-        return pa.table({
-            "doc_id": table["doc_id"], "n_chars": pa.array([len(x) for x in texts[:-1]], pa.int64()),
-            "edited_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in edited],
-            "fingerprint": [as_text(x) for x in own[:-1]], "edited_fingerprint": [as_text(x) for x in other],
-            "near_edited": [likeness(x, y) for x, y in zip(own, other, strict=False)],
-            "near_next": [likeness(x, y) for x, y in zip(own, own[1:], strict=False)]})
+        parts = []
+        for low, high in spans(np.cumsum([0, *map(len, texts[:-1])]), PART_CHARS):
+            some = texts[low:high + 1]
+            edited = [x[:len(x) - len(x) // 2] + y[:len(x) // 2] for x, y in zip(some, some[1:], strict=False)]
+            own = digests(*text_buffers(pa.array(some, pa.large_string())), ranks.value)
+            other = digests(*text_buffers(pa.array(edited, pa.large_string())), ranks.value)
+            parts.append(pa.table({
+                "doc_id": table["doc_id"][low:high], "n_chars": pa.array([len(x) for x in some[:-1]], pa.int64()),
+                "edited_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in edited],
+                "fingerprint": [as_text(x) for x in own[:-1]], "edited_fingerprint": [as_text(x) for x in other],
+                "near_edited": [likeness(x, y) for x, y in zip(own, other, strict=False)],
+                "near_next": [likeness(x, y) for x, y in zip(own, own[1:], strict=False)]}))
+        return pa.concat_tables(parts)
 
     return docs.groupBy("range").cogroup(following.groupBy("place")).applyInArrow(compare, RESULT)
 

@@ -8,11 +8,12 @@ import numpy as np
 
 from visitlens.llm.hashing import BYTE_VALUES, Stretches, sliding_min, spans
 
-WINDOW_BYTES = 64
+#: Short enough that a text of 60 bytes has several features, and its half some of its own.
+WINDOW_BYTES = 12
 #: Windows in a row of which the rarest is a candidate, and how often it must be to become a feature.
-NEIGHBOURS, LEAST_WINS = 64, 16
-#: Levels of entropy that are told apart, from 0 to 6 bits a byte.
-LEVELS = 600
+NEIGHBOURS, LEAST_WINS = 8, 2
+#: Levels of entropy that are told apart, 100 for each bit a byte.
+LEVELS = round(100 * np.log2(WINDOW_BYTES))
 #: Windows below this level are runs and patterns that say little about a text.
 LOWEST_LEVEL = 200
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
@@ -36,7 +37,7 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     entered = np.cumsum(_STEPS[before])[WINDOW_BYTES - 1:]
     left = np.concatenate(([0], np.cumsum(_STEPS[after[:-WINDOW_BYTES]])))
     bits = np.log2(WINDOW_BYTES) - (entered - left) / (WINDOW_BYTES << 20)
-    return np.clip(np.round(bits * (LEVELS / 6)), 0, LEVELS).astype(np.int64)
+    return np.clip(np.round(bits * 100), 0, LEVELS).astype(np.int64)
 
 
 def _whole(size: int, offsets: np.ndarray, width: int) -> np.ndarray:
