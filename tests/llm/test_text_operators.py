@@ -84,6 +84,14 @@ def test_near_duplicates_without_ids(spark):
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [("3", "3", True)] * 2 + [("None", "None", True)]
 
 
+def test_near_duplicates_with_unlike_sketches(spark):
+    """Pairs at 75 percent whose smallest hashes happen to agree in 14 of 32 only."""
+    text = lambda k, m: " ".join(f"{k}.{i}" for i in [*range(304), *range(m, m + 50)])
+    rows = [(1, text(13852, 400)), (2, text(13852, 500)), (3, text(18918, 400)), (4, text(18918, 500))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_copied_passages(docs, empty, small_blocks):
     first: dict[tuple, int] = {}
     want = {}

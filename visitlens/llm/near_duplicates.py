@@ -19,8 +19,9 @@ LEAST_PERCENT = 75
 SKETCH_VALUES = 32
 #: Members of an inverted list that all others are compared with first; a second search covers the rest.
 PIVOTS = 5
-#: Sketches of this estimated percentage are compared in full: four standard errors below the limit.
-ESTIMATED_PERCENT = 45
+#: Sketches of this estimated percentage are compared in full: so far below the limit that a pair at
+#: the limit is missed less than once in a billion.
+ESTIMATED_PERCENT = 25
 _WORDS = WordTable(SPACE_SEPARATORS, fold_case=True)
 
 
