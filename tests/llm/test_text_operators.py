@@ -236,6 +236,15 @@ def test_quality(spark, empty):
     assert quality.score_quality(empty, model).count() == 0
 
 
+def test_quality_sample_is_bounded(spark, monkeypatch):
+    """A text that a third of the rows share has about that part in the sample."""
+    seen = []
+    monkeypatch.setattr(quality.LineModel, "fit", lambda self, made, sizes, lines, labels: seen.append(labels) or self)
+    rows = [(i, "the same text" if i % 3 == 0 else f"text {i}", int(i % 3 == 0)) for i in range(1500)]
+    quality.fit_quality_model(spark.createDataFrame(rows, "doc_id LONG, text STRING, quality INT"), training_documents=200)
+    assert len(seen[0]) <= 200 and 0.2 < np.mean(seen[0]) < 0.5
+
+
 def test_chats(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
             (4, 0, "user", "hi"), (4, 1, "assistant", "no"), (4, 1, "assistant", "no"), (5, 0, None, None), (None, 0, "user", "x"), (6, None, "user", "x")]

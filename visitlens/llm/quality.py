@@ -21,14 +21,18 @@ GOOD_SCORE = 0.3
 
 
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality",
-                      training_documents: int = TRAINING_DOCUMENTS) -> LineModel:
+                      training_documents: int = TRAINING_DOCUMENTS, key: str = "doc_id") -> LineModel:
     """Fit to at most ``training_documents`` rows; null labels are left out, null texts count as empty.
 
+    Rows are chosen by a hash of ``key``, so a text that many of them share has its usual part in the sample.
+
     Features are made by the tasks; the driver gets some numbers a line of the sample.  Without
     any labelled row every score is one half."""
     labelled = labelled.where(F.col(label).isNotNull())
     share = min(1.0, training_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64(text, F.lit(7)), F.lit(1_000_000)) < share * 1_000_000)
+    place = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 40))
+    # Some more than wanted pass, and those with the smallest hashes are taken.
+    sample = labelled.withColumn("place", place).where(F.col("place") <= 1.1 * share * (1 << 40))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,9 +40,10 @@ def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "qua
             made = np.hstack((made, sizes[:, None])).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([made[a:b].tobytes() for a, b in zip(lines[:-1], lines[1:], strict=True)], pa.binary()),
-                 batch.column(1)], names=["lines", "label"])
+                 batch.column(1), batch.column(2)], names=["lines", "label", "place"])
 
-    rows = sample.select(text, F.col(label).cast("long")).mapInArrow(features, "lines binary, label long").toArrow()
+    rows = (sample.select(text, F.col(label).cast("long"), "place").mapInArrow(features, "lines binary, label long, place long")
+            .orderBy("place").limit(training_documents).toArrow())
     model = LineModel()
     if not rows.num_rows:
         return model
