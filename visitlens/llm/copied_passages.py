@@ -1,10 +1,8 @@
 """Removing passages that an earlier document holds already.
 
-This is relative Lempel-Ziv parsing: each document is cut into the longest factors that stand in a
-reference, which is every document with a smaller number.  The reference is indexed in blocks by the
-word sequences of the shortest factor that counts; a document asks all blocks for its sequences at
-once.  Sequences found in a row make one factor.  Those that start inside a factor's last words are
-asked for as well, so a copied passage that crosses the boundary of two factors is found whole.
+A word is copied if it lies in a sequence of 13 words that an earlier document holds.  Sequences are
+compared by their hashes, in blocks of documents that ask about all of theirs at once.  Copied
+sequences that overlap or touch are removed as one passage, even if they come from different documents.
 """
 
 from __future__ import annotations
