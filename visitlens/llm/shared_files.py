@@ -19,10 +19,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def written(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed once and read back from the shared folder.
+class WrittenTable:
+    """The rows of a DataFrame, computed once and read back from the shared folder.
 
     This cuts the lineage, and a lost executor costs no finished work."""
-    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame):
+        self._session = df.sparkSession
+        self._path = f"{shared_folder(self._session)}/{uuid.uuid4().hex}"
+        df.write.parquet(self._path)
+        self.rows = self._session.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Remove the files that this table wrote; call it once nothing reads ``rows`` any more."""
+        context = self._session.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows of a ``WrittenTable`` that stays, since a result reads it."""
+    return WrittenTable(df).rows
