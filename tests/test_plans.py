@@ -73,3 +73,9 @@ def test_reason_text_is_in_no_exchange_of_the_training_table(spark, extract):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "replace(appt_reason" in plan and " AS appt_reason#" in plan
     assert "THEN  END AS appt_reason#" in plan
+
+
+@pytest.mark.parametrize("name", ["prior_history", "appointment_training_rows"])
+def test_history_is_summed_up_by_hashing(spark, extract, name):
+    plan = _plan(getattr(jobs, name)(spark, extract))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

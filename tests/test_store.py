@@ -59,3 +59,34 @@ def test_overlapping_writers_get_their_own_rows(spark, monkeypatch):
     assert [tuple(r) for r in rows["second"]] == [(2, "b")]
     # The write that finished last is current.
     assert [tuple(r) for r in store.read_current(spark, loc).collect()] == [(1, "a")]
+
+
+def test_old_versions_of_a_session_go(spark):
+    """A version can be read, also by a plan made before, until enough newer ones are finished."""
+    loc = _location(spark)
+    frames = [spark.createDataFrame([(i, "a")], "k INT, v STRING") for i in range(store.KEPT_VERSIONS + 2)]
+    open_reader = store.replace_table(frames[0], loc)
+    for frame in frames[1:store.KEPT_VERSIONS]:
+        store.replace_table(frame, loc)
+        assert [r.k for r in open_reader.collect()] == [0]
+    oldest = store.finished_versions(spark, loc)[0]
+    for frame in frames[store.KEPT_VERSIONS:]:
+        store.replace_table(frame, loc)
+    left = store.finished_versions(spark, loc)
+    assert len(left) == store.KEPT_VERSIONS and oldest not in left
+    folders = {name for name in os.listdir(loc.replace("file:", "")) if name.startswith("v")}
+    assert folders == set(left)
+    assert [r.k for r in store.read_current(spark, loc).collect()] == [store.KEPT_VERSIONS + 1]
+
+
+def test_versions_of_other_sessions_stay(spark, monkeypatch):
+    loc = _location(spark)
+    for i in range(2):
+        store.replace_table(spark.createDataFrame([(i, "a")], "k INT, v STRING"), loc)
+    # As if another session had written them.
+    monkeypatch.setattr(store, "_own_versions", set())
+    for i in range(2, 5):
+        store.write_version(spark.createDataFrame([(i, "a")], "k INT, v STRING"), loc, keep=1)
+    assert len(store.finished_versions(spark, loc)) == 3
+    old = store.superseded_versions(spark, loc, keep=1)
+    assert [spark.read.parquet(path).first().k for path in old] == [0, 1]

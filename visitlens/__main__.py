@@ -10,12 +10,14 @@ previous version until the new one has finished writing.
 from __future__ import annotations
 
 import argparse
+import sys
 from datetime import datetime
 
 from visitlens.params import MONDAY, SUNDAY, StudyParams
 from visitlens.plans.refresh import refresh_training_table
 from visitlens.plans.study import Study
 from visitlens.session import build_session
+from visitlens.sources.store import superseded_versions
 from visitlens.sources.tables import read_tables
 
 
@@ -35,8 +37,9 @@ def main(argv=None) -> None:
                          event_cutoff=args.event_cutoff)
     spark = build_session()
     study = Study(read_tables(spark, args.tables), params)
-    path = refresh_training_table(study, args.target)
-    print(path)
+    print(refresh_training_table(study, args.target))
+    for old in superseded_versions(spark, args.target):
+        print(f"superseded, safe to remove once nobody reads it: {old}", file=sys.stderr)
 
 
 if __name__ == "__main__":

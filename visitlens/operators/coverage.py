@@ -51,3 +51,22 @@ def latest_policy(typed: DataFrame, key_cols: list[str]) -> DataFrame:
     rank = (f"row_number() OVER (PARTITION BY {keys} "
             f"ORDER BY policy_start_dt DESC, insurance_type ASC)")
     return typed.withColumn("_rank", F.expr(rank)).filter("_rank = 1").drop("_rank")
+
+
+def policies_by_patient(coverage: DataFrame, payer: DataFrame) -> DataFrame:
+    """(pat_id, policies): each patient's live policies of an insurance type.
+
+    Policies that start together and have one type are one, in force until the
+    last of them ends, so a patient has few, however many rows it has."""
+    typed = payer_types(live_policies(coverage), payer)
+    merged = typed.groupBy("patient_id", "policy_start_dt", "insurance_type").agg(
+        F.expr("max(coalesce(policy_end_dt, TIMESTAMP_NTZ'9999-12-31 23:59:59')) AS policy_end_dt"))
+    # Compared as a whole, the greatest policy started last and has the lowest type.
+    policy = "struct(policy_start_dt AS start, -insurance_type AS order, policy_end_dt AS end)"
+    return merged.groupBy(F.col("patient_id").alias("pat_id")).agg(F.expr(f"collect_list({policy}) AS policies"))
+
+
+def insurance_type_on(day: str) -> str:
+    """Type of the newest of ``policies`` in force at midnight of a day; NULL without one."""
+    midnight = f"CAST({day} AS TIMESTAMP_NTZ)"
+    return f"-array_max(filter(policies, p -> p.start <= {midnight} AND p.end > {midnight})).order"

@@ -56,11 +56,10 @@ def qualifying_events(clinical_event: DataFrame, code_flags: DataFrame, cutoff:
             .join(F.broadcast(code_flags), "event_code_id"))
 
 
-def active_links(person_link: DataFrame, w_patients: DataFrame) -> DataFrame:
-    """Distinct active (patient, person) links of patients with window visits."""
-    return (person_link.filter(text_eq("active_ind", "Y"))
-            .select("pat_id", "person_id").distinct()
-            .join(w_patients, "pat_id", "left_semi"))
+def active_links(person_link: DataFrame, w_patients: DataFrame | None = None) -> DataFrame:
+    """Distinct active (patient, person) links, of patients with window visits only if these are given."""
+    links = person_link.filter(text_eq("active_ind", "Y")).select("pat_id", "person_id").distinct()
+    return links if w_patients is None else links.join(w_patients, "pat_id", "left_semi")
 
 
 def patient_events(events: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,25 +1,23 @@
 """Per-appointment history from the same patient's earlier-dated visits.
 
 Every history feature of a visit looks only at the patient's visits on
-*strictly earlier calendar days*.  So the work splits into two grains:
-
-* the **patient-day** grain: one row per (patient, day) with that day's row
-  count, distinct appointment ids, label sums and the outcome of its newest
-  visit.  Windows over a patient's days give running counts, rates, the
-  trailing-year count, the previous visit day and the previous day's last
-  outcome.  The study window is at most ``window_months`` long, so a patient
-  has at most about 1,461 day rows however many visits it holds: a
-  placeholder patient with a tenth of all rows still forms a small window
-  partition.
-* the **row** grain: visits are numbered within their (patient, day) group
-  and pick up the day-level features with one equi-join on (patient, day),
-  then their own provider's columns with one equi-join on (patient, day,
-  provider).  Nothing is replicated across the visits of a day.
-
-Days are summed up straight from the visits, so they shrink before their
-exchange.  Same-provider history is decided on distinct (patient,
-provider, day) triples, whose window partitions are bounded the same way and
-which are reduced map-side before their exchange.
+*strictly earlier calendar days*, and a visit's number counts the patient's
+later visits.  Both come from sums over *slots*: a patient's visits of one
+day within one hour.  So the work splits into two grains:
+
+* the **slot** grain: one row per (patient, day, slot) with its row count,
+  distinct appointment ids, label sums and the labels of its newest visit.
+  Windows over a patient's slots give the running counts, the trailing-year
+  count, the previous visit day and its last outcome.  The study window is at
+  most ``window_months`` long, so a placeholder patient with a third of all
+  rows still forms a small window partition.
+* the **row** grain: visits are numbered within their slot and pick up its
+  features with one equi-join, then their own provider's columns with
+  another.  Visits are exchanged once, by slot, so that even one patient's
+  visits of one day spread over several tasks.
+
+Slots follow each other as the visits do, so adding the rows of later slots
+to a visit's number within its own gives its number among all.
 """
 
 from __future__ import annotations
@@ -41,14 +39,15 @@ _LAST_LABELS = (("last_appt_kept", "appt_kept"), ("last_appt_can", "appt_can"),
                 ("last_appt_resc", "appt_resch"), ("last_appt_no_show", "appt_no_show"))
 _RATES = (("kept_perc", "appt_kept"), ("can_perc", "appt_can"),
           ("resch_perc", "appt_resch"), ("no_show_perc", "appt_no_show"))
+_LABELS = tuple(label for _, label in _LAST_LABELS)
 
-_IN_DAY = "PARTITION BY pat_id, appt_day ORDER BY appt_ts DESC, appt_id DESC"
-_BY_DAY = "PARTITION BY pat_id ORDER BY _d_key"
-_PRIOR = f"({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-# yyyymmdd keys: 9999 below a day is the same date one calendar year back
-# (Feb 29 lands on Feb 28), so this range frame is the trailing year.
-_TRAILING_YEAR = f"({_BY_DAY} RANGE BETWEEN 9999 PRECEDING AND 1 PRECEDING)"
-_LATER = f"({_BY_DAY} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+# Visits without a time of day all lie on midnight, so these are told apart by
+# ranges of their ids, 16 for each doubling; all others by their hour.
+SLOT = ("CASE WHEN appt_ts = CAST(appt_day AS TIMESTAMP_NTZ) THEN CAST(log2(greatest(appt_id, 1)) * 16 AS INT) "
+         "ELSE 1024 + hour(appt_ts) END")
+# Orders the visits of a slot by time, then id, in one number.
+_ORDER_IN_SLOT = ("CAST((minute(appt_ts) * 60 + extract(SECOND FROM appt_ts)) * 1000000 AS DECIMAL(10,0)) "
+                  "* 18446744073709551616 + coalesce(appt_id, -9223372036854775808)")
 
 
 def day_key(day: str) -> str:
@@ -56,60 +55,76 @@ def day_key(day: str) -> str:
     return f"(year({day}) * 10000 + month({day}) * 100 + dayofmonth({day}))"
 
 
-def number_within_day(base: DataFrame) -> DataFrame:
-    """Number each (patient, day) group's rows newest first by timestamp,
-    then by appt_id.  This is the only window over raw rows."""
-    return with_exprs(base, {"_r_in_day": f"row_number() OVER ({_IN_DAY})"})
-
-
-def day_aggregates(base: DataFrame) -> DataFrame:
-    """One row per (patient, day), summed up before the exchange."""
-    labels = ", ".join(dict.fromkeys(label for _, label in _LAST_LABELS))
-    aggs = ["count(1) AS _d_rows",
-            # Equal ids are copies of one visit (same day), so distinct ids
-            # per day add up across days.
-            "count(DISTINCT appt_id) AS _d_ids",
-            *[f"sum({label}) AS _d_{label}" for _, label in _RATES],
-            f"max_by(struct({labels}), struct(appt_ts, appt_id)) AS _d_last"]
-    return base.groupBy("pat_id", "appt_day").agg(*[F.expr(a) for a in aggs])
-
-
-def provider_days(rows: DataFrame, provider_attrs: DataFrame | None = None) -> DataFrame:
-    """Distinct (pat_id, appt_day, appt_provider_id) triples with whether the
-    patient saw that provider on an earlier day, plus optional provider
-    attributes (``provider_attrs`` keyed by ``prov_id``), prefixed ``_prov_``.
-
-    The triples are reduced map-side before their exchange, and the window
-    over one (patient, provider) pair has at most one row per study day."""
-    triples = (rows.filter("pat_id IS NOT NULL AND appt_provider_id IS NOT NULL")
-               .select("pat_id", "appt_day", "appt_provider_id").distinct())
-    triples = triples.withColumn(
+def number_within_slot(base: DataFrame, slot_keys: list[str]) -> DataFrame:
+    """Number each slot's rows newest first by timestamp, then by appt_id.
+    This is the only window over raw rows."""
+    order = f"PARTITION BY {', '.join(slot_keys)} ORDER BY appt_ts DESC, appt_id DESC"
+    return with_exprs(base, {"_r_in_slot": f"row_number() OVER ({order})"})
+
+
+def slot_totals(base: DataFrame, slot_keys: list[str]) -> DataFrame:
+    """One row per slot.  Rows with equal ids are copies of one visit, so they
+    share a slot and distinct ids add up across slots.  Labels travel as the
+    bits of one number, which keeps every aggregation a hash aggregation."""
+    bits = " + ".join(f"{label} * {1 << i}" for i, label in enumerate(_LABELS))
+    visits = (base.selectExpr(*slot_keys, "appt_id", *_LABELS, f"{bits} AS _bits", f"{_ORDER_IN_SLOT} AS _order")
+              .repartition(*slot_keys).groupBy(*slot_keys, "appt_id")
+              .agg(F.expr("count(1) AS _n"), *[F.expr(f"sum({c}) AS {c}") for c in _LABELS],
+                   F.expr("max(_bits) AS _bits"), F.expr("max(_order) AS _order")))
+    return visits.groupBy(*slot_keys).agg(
+        F.expr("sum(_n) AS _s_rows"), F.expr("count(1) AS _s_ids"), *[F.expr(f"sum({c}) AS _s_{c}") for c in _LABELS],
+        F.expr("max_by(_bits, _order) AS _s_last"))
+
+
+def provider_days(rows: DataFrame, slot_keys: list[str], provider_attrs: DataFrame | None = None) -> DataFrame:
+    """Distinct (slot, appt_provider_id) pairs with whether the patient saw
+    that provider on an earlier day, plus optional provider attributes
+    (``provider_attrs`` keyed by ``prov_id``), prefixed ``_prov_``.
+
+    The pairs are reduced map-side before their exchange, and the window over
+    one (patient, provider) pair has at most one row per slot."""
+    pairs = (rows.filter("appt_provider_id IS NOT NULL")
+             .select(*slot_keys, "appt_provider_id").distinct())
+    pairs = pairs.withColumn(
         "_prov_seen_before",
         F.expr("min(appt_day) OVER (PARTITION BY pat_id, appt_provider_id) < appt_day"))
     if provider_attrs is not None:
         attrs = provider_attrs.withColumnsRenamed(
             {c: f"_prov_{c}" for c in provider_attrs.columns if c != "prov_id"})
-        triples = (with_provider(triples, attrs, spread_by="pat_id, appt_day")
-                   .withColumnRenamed("_known_provider", "_prov_has_row"))
-    return triples
-
-
-def day_history(days: DataFrame) -> DataFrame:
-    """Window features over each patient's day rows.  Rows without a patient
-    share one numbering group but have no history."""
-    days = with_exprs(days, {"_d_key": day_key("appt_day")})
-    known = "pat_id IS NOT NULL"
+        pairs = (with_provider(pairs, attrs, spread_by="pat_id, appt_day")
+                 .withColumnRenamed("_known_provider", "_prov_has_row"))
+    return pairs
+
+
+def slot_history(slots: DataFrame, patient: list[str]) -> DataFrame:
+    """Window features over each patient's slots.
+
+    Every frame starts at the patient's first slot, so the windows take time
+    in proportion to the slots.  yyyymmdd keys: 9999 below a day is the same
+    date one calendar year back (Feb 29 lands on Feb 28), so what lies 10000
+    or more below is older than the trailing year."""
+    slots = with_exprs(slots.repartition(*patient), {"_day_key": day_key("appt_day")})
+    own = f"PARTITION BY {', '.join(patient)}"
+    earlier = f"OVER ({own} ORDER BY _day_key RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before_year = f"OVER ({own} ORDER BY _day_key RANGE BETWEEN UNBOUNDED PRECEDING AND 10000 PRECEDING)"
+    so_far = f"OVER ({own} ORDER BY _day_key, _slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     exprs = {
-        "_d_prev_rows": f"CASE WHEN {known} THEN coalesce(sum(_d_rows) OVER {_PRIOR}, 0) ELSE 0 END",
-        "_d_prev_ids": f"CASE WHEN {known} THEN coalesce(sum(_d_ids) OVER {_PRIOR}, 0) ELSE 0 END",
-        "_d_year_rows": f"CASE WHEN {known} THEN coalesce(sum(_d_rows) OVER {_TRAILING_YEAR}, 0) ELSE 0 END",
-        "_d_later_rows": f"coalesce(sum(_d_rows) OVER {_LATER}, 0)",
-        "_d_prev_day": f"CASE WHEN {known} THEN lag(appt_day) OVER ({_BY_DAY}) END",
-        "_d_prev_last": f"CASE WHEN {known} THEN lag(_d_last) OVER ({_BY_DAY}) END",
+        "_so_far": f"sum(_s_rows) {so_far}",
+        "_all_rows": f"sum(_s_rows) OVER ({own})",
+        "_prev_rows": f"coalesce(sum(_s_rows) {earlier}, 0)",
+        "_prev_ids": f"coalesce(sum(_s_ids) {earlier}, 0)",
+        "_old_rows": f"coalesce(sum(_s_rows) {before_year}, 0)",
+        "_prev_day": f"max(appt_day) {earlier}",
+        "_prev_last": f"max_by(_s_last, _day_key * 2048L + _slot) {earlier}",
     }
-    for _, label in _RATES:
-        exprs[f"_d_prev_{label}"] = f"sum(_d_{label}) OVER {_PRIOR}"
-    return with_exprs(days, exprs)
+    exprs.update({f"_prev_{c}": f"sum(_s_{c}) {earlier}" for c in _LABELS})
+    features = with_exprs(slots, exprs).drop("_s_rows", "_s_ids", "_s_last", "_day_key", *[f"_s_{c}" for c in _LABELS])
+    if "_no_pat" in patient:
+        # Rows without a patient are numbered together but have no history.
+        features = with_exprs(features, {
+            **{c: f"CASE WHEN _no_pat THEN 0 ELSE {c} END" for c in ("_prev_rows", "_prev_ids", "_old_rows")},
+            **{c: f"CASE WHEN NOT _no_pat THEN {c} END" for c in ("_prev_day", "_prev_last")}})
+    return features
 
 
 def _truncated_rate(count_col: str, rows_col: str) -> str:
@@ -123,69 +138,58 @@ def gap_band(gap: str) -> str:
                   (f"{gap} > 14", "3")], cast="int")
 
 
-def _join_days(rows: DataFrame, day_features: DataFrame, include_null_patients: bool) -> DataFrame:
-    """Rows joined to their (patient, day) row; rows without a patient meet
-    those of the same day."""
-    d = day_features.withColumnsRenamed({"pat_id": "_k_pat", "appt_day": "_k_day"})
-    same = rows["pat_id"].eqNullSafe(d["_k_pat"]) if include_null_patients else rows["pat_id"] == d["_k_pat"]
-    return rows.join(d, same & (rows["appt_day"] == d["_k_day"]))
-
-
-def attach_day_features(rows: DataFrame, day_features: DataFrame,
-                        include_null_patients: bool = True) -> DataFrame:
-    """Join numbered rows to their (patient, day) features and derive the
-    row-level history columns.  Extra day-level columns pass through."""
-    joined = _join_days(rows, day_features, include_null_patients)
-    has_previous = "_r_in_day = _d_rows AND _d_prev_last IS NOT NULL"
-    first = {"rownum": "CAST(_d_later_rows + _r_in_day AS INT)"}
-    exprs = {}
-    for out, label in _LAST_LABELS:
-        exprs[out] = f"CAST(CASE WHEN {has_previous} THEN _d_prev_last.{label} ELSE 0 END AS INT)"
-    exprs["days_last_appointment"] = gap_band("datediff(appt_day, _d_prev_day)")
-    exprs["previous_appointments"] = "CAST(_d_prev_ids AS BIGINT)"
-    exprs["appointment_within_year"] = "CAST(_d_year_rows AS BIGINT)"
+def attach_slot_features(rows: DataFrame, features: DataFrame, slot_keys: list[str]) -> DataFrame:
+    """Join numbered rows to their slot's features and derive the row-level
+    history columns.  Extra slot-level columns pass through."""
+    joined = with_exprs(rows.join(features, slot_keys), {"rownum": "CAST(_all_rows - _so_far + _r_in_slot AS INT)"})
+    # The oldest visit of a day is the one that follows the previous day's.
+    follows = "_so_far - _r_in_slot = _prev_rows AND _prev_last IS NOT NULL"
+    exprs = {out: f"CASE WHEN {follows} THEN (_prev_last div {1 << i}) % 2 ELSE 0 END"
+             for i, (out, _) in enumerate(_LAST_LABELS)}
+    exprs = {out: f"CAST({text} AS INT)" for out, text in exprs.items()}
+    exprs["days_last_appointment"] = gap_band("datediff(appt_day, _prev_day)")
+    exprs["previous_appointments"] = "CAST(_prev_ids AS BIGINT)"
+    exprs["appointment_within_year"] = "CAST(_prev_rows - _old_rows AS BIGINT)"
     for out, label in _RATES:
-        exprs[out] = _truncated_rate(f"_d_prev_{label}", "_d_prev_rows")
-    exprs["no_prev_appt"] = flag("_d_prev_rows = 0")
-    out = with_exprs(with_exprs(joined, first), exprs)
-    internal = [c for c in out.columns
-                if c.startswith(("_d_", "_k_")) or c == "_r_in_day"]
-    return out.drop(*internal)
-
-
-def attach_providers(rows: DataFrame, triples: DataFrame) -> DataFrame:
-    """Left join rows to their (patient, day, provider) triple.  The largest
-    key is one patient's visits to one provider on one day, and each row
-    receives only its own provider's columns."""
-    t = triples.withColumnsRenamed({"pat_id": "_t_pat", "appt_day": "_t_day",
-                                    "appt_provider_id": "_t_prov"})
-    joined = rows.join(t, (rows["pat_id"] == t["_t_pat"]) & (rows["appt_day"] == t["_t_day"])
-                       & (rows["appt_provider_id"] == t["_t_prov"]), "left")
-    joined = with_exprs(joined, {"first_appt_w_prov": flag("coalesce(_prov_seen_before, false)")})
-    return joined.drop("_t_pat", "_t_day", "_t_prov", "_prov_seen_before")
+        exprs[out] = _truncated_rate(f"_prev_{label}", "_prev_rows")
+    exprs["no_prev_appt"] = flag("_prev_rows = 0")
+    internal = ["_r_in_slot", "_so_far", "_all_rows", "_prev_rows", "_prev_ids", "_old_rows", "_prev_day", "_prev_last",
+                *[f"_prev_{c}" for c in _LABELS]]
+    return with_exprs(joined, exprs).drop(*internal)
+
+
+def attach_providers(rows: DataFrame, pairs: DataFrame, slot_keys: list[str]) -> DataFrame:
+    """Left join rows to their (slot, provider) pair.  Rows are dealt out by
+    slot already, and each receives only its own provider's columns."""
+    joined = rows.join(pairs, [*slot_keys, "appt_provider_id"], "left")
+    return with_exprs(joined, {"first_appt_w_prov": flag("coalesce(_prov_seen_before, false)")}).drop("_prov_seen_before")
 
 
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
-                 day_lookups=(), patient_lookup=None,
+                 patient_lookup=None,
                  include_null_patients: bool = True) -> DataFrame:
     """Base rows with ``rownum`` and every history column.
 
-    ``day_lookups`` are functions of the (pat_id, appt_day) keys returning a
-    table keyed the same way; they are left-joined to the day aggregates while
-    those are still partitioned by (patient, day).  ``patient_lookup``
-    receives the day table after the per-patient windows (partitioned by
-    patient) and may join patient-level columns.  Everything added reaches
-    every row of that patient-day.  Provider attributes arrive as
-    ``_prov_<column>`` with ``_prov_has_row``.
+    ``patient_lookup`` receives the slot table, keyed by (pat_id, appt_day)
+    among others, and may join columns of the patient or the day while slots
+    are partitioned by patient; what it adds reaches every row of the slot.
+    Provider attributes arrive as ``_prov_<column>`` with ``_prov_has_row``.
     """
-    if not include_null_patients:
-        base = base.filter("pat_id IS NOT NULL")
-    rows = number_within_day(base)
-    days = day_aggregates(base)
-    for lookup in day_lookups:
-        days = days.join(lookup(days.select("pat_id", "appt_day")), ["pat_id", "appt_day"], "left")
-    days = day_history(days)
+    patient = ["pat_id"]
+    if include_null_patients:
+        # A flag of its own lets null patients meet each other in ordinary joins.
+        patient.append("_no_pat")
+        base = with_exprs(base, {"_no_pat": "pat_id IS NULL", "pat_id": "coalesce(pat_id, 0)"})
+        known = base.filter("NOT _no_pat")
+    else:
+        base = known = base.filter("pat_id IS NOT NULL")
+    slot_keys = [*patient, "appt_day", "_slot"]
+    base, known = (with_exprs(df, {"_slot": SLOT}) for df in (base, known))
+    features = slot_history(slot_totals(base, slot_keys), patient)
     if patient_lookup is not None:
-        days = patient_lookup(days)
-    located = attach_day_features(rows, days, include_null_patients)
-    return attach_providers(located, provider_days(base, provider_attrs))
+        features = patient_lookup(features)
+    rows = attach_slot_features(number_within_slot(base, slot_keys), features, slot_keys)
+    rows = attach_providers(rows, provider_days(known, slot_keys, provider_attrs), slot_keys)
+    if include_null_patients:
+        rows = with_exprs(rows, {"pat_id": "CASE WHEN NOT _no_pat THEN pat_id END"}).drop("_no_pat")
+    return rows.drop("_slot")

@@ -20,10 +20,13 @@ def visit_patients(w: DataFrame) -> DataFrame:
     return w.selectExpr("appt_patient_id AS pat_id").filter("pat_id IS NOT NULL").distinct()
 
 
+def live_patients(patients: DataFrame) -> DataFrame:
+    return patients.filter(text_eq("pat_delete_ind", "N"))
+
+
 def patients_with_appointments(patients: DataFrame, w_patients: DataFrame) -> DataFrame:
     """Live patient rows whose id has at least one window visit, each once."""
-    live = patients.filter(text_eq("pat_delete_ind", "N"))
-    return live.join(w_patients, "pat_id", "left_semi")
+    return live_patients(patients).join(w_patients, "pat_id", "left_semi")
 
 
 def _coded(c: str, codes, other: int) -> str:

@@ -50,8 +50,3 @@ def providers_with_appointments(flags: DataFrame, rows: DataFrame) -> DataFrame:
     distinct provider ids)."""
     seen = rows.selectExpr("appt_provider_id AS prov_id").filter("prov_id IS NOT NULL").distinct()
     return flags.join(seen, "prov_id", "left_semi")
-
-
-def usual_location_flag(provider_usual_site: str, location: str) -> str:
-    """1 if the visit is at the provider's usual site, both known; else 0."""
-    return flag(f"{provider_usual_site} = {location}")

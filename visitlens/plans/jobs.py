@@ -362,11 +362,8 @@ def insurance_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_provider_and_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider classes and insurance type per reasoned visit."""
-    s = study(spark, tables_dir)
-    joined = _reasoned_with_providers(s)
-    latest = s.latest_policy.selectExpr("appt_id AS _lp_appt", "insurance_type")
-    joined = joined.join(latest, joined["appt_id"] == latest["_lp_appt"], "left")
-    return joined.select("appt_id", "pat_id", *rules.SPECIALTY_COLUMNS, "insurance_type")
+    rows = study(spark, tables_dir).provider_and_payer
+    return rows.select("appt_id", "pat_id", *rules.SPECIALTY_COLUMNS, "insurance_type")
 
 
 # ---- clinical diagnoses and the training table --------------------------------

@@ -6,11 +6,11 @@ by several later ones is one plan fragment, and Spark reuses its exchanges.
 
 Grains, from fine to coarse:
 
-* **row**: one study-window visit (copies kept), exchanged once on
-  (patient, day).
-* **patient-day**: history, profile, insurance and provider lookups are
-  attached here, so a patient with a huge number of visits never forms one
-  large join or window partition at the row grain.
+* **row**: one study-window visit (copies kept), exchanged once by slot.
+* **slot**, a patient's visits of one day within an hour: history, profile,
+  insurance and provider lookups are attached here, so a patient with a huge
+  number of visits never forms one large join or window partition at the row
+  grain.
 * **patient**, **provider**, **code**: profile, specialty and diagnosis
   rollups, each reduced by aggregation before it is joined.
 """
@@ -178,15 +178,28 @@ class Study:
         return diagnoses.clinical_diagnosis_rollup(self.clinical_code_flags)
 
     # ---- appointment-patient rows -------------------------------------
-    def _profile_days(self, days: DataFrame, with_clinical: bool = False) -> DataFrame:
-        """Attach the patient profile (inner) at the patient-day grain."""
-        prof = self.patient_profile
-        if with_clinical:
-            clin = select_exprs(self.clinical_rollup, {
-                "pat_id": "patient_id", **{f"clin_{c}": c for c in rules.MERGED_CONDITIONS}})
-            prof = prof.join(clin, "pat_id", "left")
-        prof = prof.withColumnRenamed("pat_id", "_prof_pat")
-        return days.join(prof, days["pat_id"] == prof["_prof_pat"]).drop("_prof_pat")
+    @cached_property
+    def _live_profiles(self) -> DataFrame:
+        """Profiles of all live patients.  They meet the visits in a join
+        anyway; reading the visits before, to leave out patients without any,
+        would cost more than it saves."""
+        enriched = patients.zip_enrich(patients.live_patients(self.t.patient), self.t.zip_profile)
+        links = diagnoses.active_links(self.t.person_link)
+        return patients.patient_profile(enriched, diagnoses.event_diagnosis_rollup(self.qualifying_events(), links))
+
+    def _with_profile(self, slots: DataFrame) -> DataFrame:
+        """Attach the patient profile (inner)."""
+        return slots.join(self._live_profiles, "pat_id")
+
+    def _with_insurance(self, slots: DataFrame) -> DataFrame:
+        """Insurance type on the visit's day: the newest qualifying policy in force at midnight."""
+        covered = slots.join(coverage.policies_by_patient(self.t.coverage, self.t.payer), "pat_id", "left")
+        return with_exprs(covered, {"insurance_type": coverage.insurance_type_on("appt_day")}).drop("policies")
+
+    def _with_clinical(self, slots: DataFrame) -> DataFrame:
+        clinical = select_exprs(self.clinical_rollup, {
+            "pat_id": "patient_id", **{f"clin_{c}": c for c in rules.MERGED_CONDITIONS}})
+        return slots.join(clinical, "pat_id", "left")
 
     @staticmethod
     def _patient_columns(df: DataFrame) -> DataFrame:
@@ -203,7 +216,7 @@ class Study:
     @cached_property
     def _appointment_patient_pairs(self) -> DataFrame:
         """History rows paired with profile rows, before deduplication."""
-        rows = history.history_rows(self.base_rows, patient_lookup=self._profile_days,
+        rows = history.history_rows(self.base_rows, patient_lookup=self._with_profile,
                                     include_null_patients=False)
         return self._patient_columns(self._history_stage_of(rows))
 
@@ -278,14 +291,27 @@ class Study:
         typed = coverage.payer_types(self._day_policies, self.t.payer)
         return self._per_visit(coverage.latest_policy(typed, ["pat_id", "appt_date"]))
 
-    def _insurance_for_days(self, keys: DataFrame) -> DataFrame:
-        """Insurance type per (pat_id, appt_day): the newest qualifying policy
-        in force at midnight.  It depends only on the patient and the day, so
-        it is decided once per patient-day rather than per visit."""
-        keys = keys.withColumnRenamed("appt_day", "appt_date")
-        typed = coverage.payer_types(coverage.active_policies(keys, self.t.coverage), self.t.payer)
-        latest = coverage.latest_policy(typed, ["pat_id", "appt_date"])
-        return latest.selectExpr("pat_id", "appt_date AS appt_day", "insurance_type")
+    @cached_property
+    def provider_and_payer(self) -> DataFrame:
+        """reasoned_appointments with provider classes and insurance type, which
+        reach a visit together with its history."""
+        rows = history.history_rows(
+            self._without_reason_text(self.base_rows), provider_attrs=self.specialty_flags,
+            patient_lookup=lambda slots: self._with_insurance(self._with_profile(slots)), include_null_patients=False)
+        rows = self._patient_columns(self._history_stage_of(rows.filter("appt_reason IS NOT NULL")))
+        rows = with_exprs(rows, self._provider_classes())
+        return rows.select(*ATTACH_PATIENT_COLUMNS, *rules.SPECIALTY_COLUMNS, "insurance_type").distinct()
+
+    @staticmethod
+    def _provider_classes() -> dict[str, str]:
+        """Classes of a visit's provider, NULL for an unknown one."""
+        return {c: f"CAST(CASE WHEN coalesce(_prov_has_row, false) THEN _prov_{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
+
+    @staticmethod
+    def _without_reason_text(rows: DataFrame) -> DataFrame:
+        """Rows of one appt_id are copies, so the text isn't needed to tell rows
+        apart; only whether there is one travels on."""
+        return with_exprs(rows, {"appt_reason": "CASE WHEN appt_reason IS NOT NULL THEN '' END"})
 
     # ---- the assembled feature rows -----------------------------------
     @cached_property
@@ -298,14 +324,13 @@ class Study:
     def _keyed_rows(self, base: DataFrame) -> DataFrame:
         """Keyed rows of visits whose reasons are classified already."""
         rows = history.history_rows(
-            base, provider_attrs=self.specialty_flags, day_lookups=[self._insurance_for_days],
-            patient_lookup=lambda days: self._profile_days(days, with_clinical=True),
+            base, provider_attrs=self.specialty_flags,
+            patient_lookup=lambda slots: self._with_clinical(self._with_insurance(self._with_profile(slots))),
             include_null_patients=False)
         rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
         rows = rows.filter("appt_reason IS NOT NULL")
-        known = "coalesce(_prov_has_row, false)"
-        prov = {c: f"CAST(CASE WHEN {known} THEN _prov_{c} END AS INT)" for c in rules.SPECIALTY_COLUMNS}
-        prov["appt_prov_usual_loc"] = flag(f"{known} AND _prov_prov_usual_location_id = appt_location_id")
+        prov = self._provider_classes()
+        prov["appt_prov_usual_loc"] = flag("coalesce(_prov_has_row, false) AND _prov_prov_usual_location_id = appt_location_id")
         prov["insurance"] = "CAST(coalesce(insurance_type, 0) AS INT)"
         rows = with_exprs(rows, prov)
         return rows.select(*KEYED_COLUMNS, *CLINICAL_COLUMNS).distinct()
@@ -319,8 +344,5 @@ class Study:
         """The training rows with the visit, patient and day they belong to."""
         exprs = {c: c for c in ("appt_id", "pat_id", "appt_date", *TRAINING_COLUMNS)}
         exprs.update({c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
-        # Rows of one appt_id are copies, so the text isn't needed to tell rows
-        # apart; only whether there is one travels on.
         classified = with_exprs(self.base_rows, reasons.reason_flag_exprs())
-        short = with_exprs(classified, {"appt_reason": "CASE WHEN appt_reason IS NOT NULL THEN '' END"})
-        return select_exprs(self._keyed_rows(short), exprs)
+        return select_exprs(self._keyed_rows(self._without_reason_text(classified)), exprs)
