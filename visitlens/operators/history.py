@@ -22,6 +22,8 @@ to a visit's number within its own gives its number among all.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +69,13 @@ def slot_totals(base: DataFrame, slot_keys: list[str]) -> DataFrame:
     share a slot and distinct ids add up across slots.  Labels travel as the
     bits of one number, which keeps every aggregation a hash aggregation."""
     bits = " + ".join(f"{label} * {1 << i}" for i, label in enumerate(_LABELS))
+    missed = "count_if(appt_no_show > 0) AS _s_missed"
     visits = (base.selectExpr(*slot_keys, "appt_id", *_LABELS, f"{bits} AS _bits", f"{_ORDER_IN_SLOT} AS _order")
               .repartition(*slot_keys).groupBy(*slot_keys, "appt_id")
               .agg(F.expr("count(1) AS _n"), *[F.expr(f"sum({c}) AS {c}") for c in _LABELS],
                    F.expr("max(_bits) AS _bits"), F.expr("max(_order) AS _order")))
     return visits.groupBy(*slot_keys).agg(
-        F.expr("sum(_n) AS _s_rows"), F.expr("count(1) AS _s_ids"), *[F.expr(f"sum({c}) AS _s_{c}") for c in _LABELS],
+        F.expr("sum(_n) AS _s_rows"), F.expr("count(1) AS _s_ids"), F.expr(missed), *[F.expr(f"sum({c}) AS _s_{c}") for c in _LABELS],
         F.expr("max_by(_bits, _order) AS _s_last"))
 
 
@@ -96,8 +99,9 @@ def provider_days(rows: DataFrame, slot_keys: list[str], provider_attrs: DataFra
     return pairs
 
 
-def slot_history(slots: DataFrame, patient: list[str]) -> DataFrame:
-    """Window features over each patient's slots.
+def slot_history(slots: DataFrame, patient: list[str], past: str = "true") -> DataFrame:
+    """Window features over each patient's slots; only ``past`` slots are
+    history to later ones.
 
     Every frame starts at the patient's first slot, so the windows take time
     in proportion to the slots.  yyyymmdd keys: 9999 below a day is the same
@@ -111,18 +115,20 @@ def slot_history(slots: DataFrame, patient: list[str]) -> DataFrame:
     exprs = {
         "_so_far": f"sum(_s_rows) {so_far}",
         "_all_rows": f"sum(_s_rows) OVER ({own})",
-        "_prev_rows": f"coalesce(sum(_s_rows) {earlier}, 0)",
-        "_prev_ids": f"coalesce(sum(_s_ids) {earlier}, 0)",
-        "_old_rows": f"coalesce(sum(_s_rows) {before_year}, 0)",
-        "_prev_day": f"max(appt_day) {earlier}",
-        "_prev_last": f"max_by(_s_last, _day_key * 2048L + _slot) {earlier}",
+        "_day_start": f"coalesce(sum(_s_rows) {earlier}, 0)",
+        "_prev_rows": f"coalesce(sum(if({past}, _s_rows, 0)) {earlier}, 0)",
+        "_prev_ids": f"coalesce(sum(if({past}, _s_ids, 0)) {earlier}, 0)",
+        "_prev_missed": f"coalesce(sum(if({past}, _s_missed, 0)) {earlier}, 0)",
+        "_old_rows": f"coalesce(sum(if({past}, _s_rows, 0)) {before_year}, 0)",
+        "_prev_day": f"max(if({past}, appt_day, NULL)) {earlier}",
+        "_prev_last": f"max_by(_s_last, if({past}, _day_key * 2048L + _slot, NULL)) {earlier}",
     }
-    exprs.update({f"_prev_{c}": f"sum(_s_{c}) {earlier}" for c in _LABELS})
-    features = with_exprs(slots, exprs).drop("_s_rows", "_s_ids", "_s_last", "_day_key", *[f"_s_{c}" for c in _LABELS])
+    exprs.update({f"_prev_{c}": f"sum(if({past}, _s_{c}, 0)) {earlier}" for c in _LABELS})
+    features = with_exprs(slots, exprs).drop(*[c for c in slots.columns if c.startswith("_s_")], "_day_key")
     if "_no_pat" in patient:
         # Rows without a patient are numbered together but have no history.
         features = with_exprs(features, {
-            **{c: f"CASE WHEN _no_pat THEN 0 ELSE {c} END" for c in ("_prev_rows", "_prev_ids", "_old_rows")},
+            **{c: f"CASE WHEN _no_pat THEN 0 ELSE {c} END" for c in ("_prev_rows", "_prev_ids", "_prev_missed", "_old_rows")},
             **{c: f"CASE WHEN NOT _no_pat THEN {c} END" for c in ("_prev_day", "_prev_last")}})
     return features
 
@@ -143,19 +149,19 @@ def attach_slot_features(rows: DataFrame, features: DataFrame, slot_keys: list[s
     history columns.  Extra slot-level columns pass through."""
     joined = with_exprs(rows.join(features, slot_keys), {"rownum": "CAST(_all_rows - _so_far + _r_in_slot AS INT)"})
     # The oldest visit of a day is the one that follows the previous day's.
-    follows = "_so_far - _r_in_slot = _prev_rows AND _prev_last IS NOT NULL"
+    follows = "_so_far - _r_in_slot = _day_start AND _prev_last IS NOT NULL"
     exprs = {out: f"CASE WHEN {follows} THEN (_prev_last div {1 << i}) % 2 ELSE 0 END"
              for i, (out, _) in enumerate(_LAST_LABELS)}
     exprs = {out: f"CAST({text} AS INT)" for out, text in exprs.items()}
     exprs["days_last_appointment"] = gap_band("datediff(appt_day, _prev_day)")
     exprs["previous_appointments"] = "CAST(_prev_ids AS BIGINT)"
+    exprs["previous_no_shows"] = "CAST(_prev_missed AS BIGINT)"
     exprs["appointment_within_year"] = "CAST(_prev_rows - _old_rows AS BIGINT)"
     for out, label in _RATES:
         exprs[out] = _truncated_rate(f"_prev_{label}", "_prev_rows")
     exprs["no_prev_appt"] = flag("_prev_rows = 0")
-    internal = ["_r_in_slot", "_so_far", "_all_rows", "_prev_rows", "_prev_ids", "_old_rows", "_prev_day", "_prev_last",
-                *[f"_prev_{c}" for c in _LABELS]]
-    return with_exprs(joined, exprs).drop(*internal)
+    internal = [c for c in joined.columns if c.startswith("_prev_")]
+    return with_exprs(joined, exprs).drop("_r_in_slot", "_so_far", "_all_rows", "_day_start", "_old_rows", *internal)
 
 
 def attach_providers(rows: DataFrame, pairs: DataFrame, slot_keys: list[str]) -> DataFrame:
@@ -166,14 +172,17 @@ def attach_providers(rows: DataFrame, pairs: DataFrame, slot_keys: list[str]) ->
 
 
 def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
-                 patient_lookup=None,
-                 include_null_patients: bool = True) -> DataFrame:
+                 patient_lookup=None, include_null_patients: bool = True,
+                 upcoming_from: datetime | None = None) -> DataFrame:
     """Base rows with ``rownum`` and every history column.
 
     ``patient_lookup`` receives the slot table, keyed by (pat_id, appt_day)
     among others, and may join columns of the patient or the day while slots
     are partitioned by patient; what it adds reaches every row of the slot.
     Provider attributes arrive as ``_prov_<column>`` with ``_prov_has_row``.
+
+    With ``upcoming_from``, a midnight, only the visits from then on are
+    returned, and none of them is history to another.
     """
     patient = ["pat_id"]
     if include_null_patients:
@@ -185,7 +194,12 @@ def history_rows(base: DataFrame, provider_attrs: DataFrame | None = None,
         base = known = base.filter("pat_id IS NOT NULL")
     slot_keys = [*patient, "appt_day", "_slot"]
     base, known = (with_exprs(df, {"_slot": SLOT}) for df in (base, known))
-    features = slot_history(slot_totals(base, slot_keys), patient)
+    past = "true"
+    features = slot_totals(base, slot_keys)
+    if upcoming_from:
+        past = f"appt_day < DATE'{upcoming_from:%Y-%m-%d}'"
+        base = base.filter(f"NOT ({past})")
+    features = slot_history(features, patient, past)
     if patient_lookup is not None:
         features = patient_lookup(features)
     rows = attach_slot_features(number_within_slot(base, slot_keys), features, slot_keys)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, time
 
 SUNDAY = "sunday"
 MONDAY = "monday"
@@ -37,6 +37,8 @@ class StudyParams:
     event_cutoff    coded events count only if strictly older than this;
                     defaults to two years before ``start``
     window_months   longest window length in months
+    upcoming_from   midnight from which on visits have no outcome yet: only
+                    these get features, and they are in nobody's history
     """
 
     start: datetime
@@ -45,8 +47,11 @@ class StudyParams:
     week_start: str = SUNDAY
     event_cutoff: datetime | None = None
     window_months: int = 48
+    upcoming_from: datetime | None = None
 
     def __post_init__(self) -> None:
+        if self.upcoming_from and self.upcoming_from.time() != time.min:
+            raise ValueError("upcoming_from must be a midnight")
         if self.week_start not in (SUNDAY, MONDAY):
             raise ValueError(f"week_start must be {SUNDAY!r} or {MONDAY!r}")
         if self.window_months <= 0:
@@ -64,6 +69,10 @@ class StudyParams:
             return self.event_cutoff
         return add_months(self.start, -24)
 
+    def upcoming(self) -> "StudyParams":
+        """The same study, looking at visits from its ``as_of`` on."""
+        return replace(self, as_of=add_months(self.as_of, 12 * 100), window_months=12 * 100, upcoming_from=self.as_of)
+
     def with_event_cutoff(self, cutoff: datetime) -> "StudyParams":
         return replace(self, event_cutoff=cutoff)
 

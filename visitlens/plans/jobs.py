@@ -24,7 +24,8 @@ from visitlens.operators import sites as site_ops
 from visitlens.operators.history import RATE_TYPE
 from visitlens.operators.references import audit_references
 from visitlens.params import DEFAULT_PARAMS, RECENT_PREGNANCY_CUTOFF, StudyParams, add_months
-from visitlens.plans.no_show import score_no_shows
+from visitlens.plans.drift import feature_drift
+from visitlens.plans.no_show import compare_groups, rank_upcoming, score_no_shows, scored_training_rows
 from visitlens.plans.refresh import refresh_training_table, stage_snapshot
 from visitlens.plans.study import KEYED_COLUMNS, ZERO_RATE, Study
 from visitlens.sources import store
@@ -413,11 +414,40 @@ def appointment_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame
     return study(spark, tables_dir).training_table
 
 
+# ---- the no-show model, on the appointments of partner clinics ----------------
+
+def partner_study(spark: SparkSession, tables_dir: str, params: StudyParams = DEFAULT_PARAMS) -> Study:
+    return Study(read_tables(spark, tables_dir, "partner_appointment"), params)
+
+
+def _partner_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = partner_study(spark, tables_dir).identified_training_rows
+    return stage_snapshot(rows, snapshot_location(spark, tables_dir, "no_show_rows"))
+
+
+TEST_FROM = add_months(DEFAULT_PARAMS.end, -12)
+
+
 def no_show_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """No-show probability of every training row, learned from all but the study's last year."""
+    return score_no_shows(_partner_training_rows(spark, tables_dir), TEST_FROM)
+
+
+def no_show_model_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and actual no-show rates per patient group in the study's last year, to see whether the model wrongs one."""
+    return compare_groups(scored_training_rows(_partner_training_rows(spark, tables_dir), TEST_FROM))
+
+
+def upcoming_no_show_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked visits that are still to come, ranked per clinic and day by how likely they are missed."""
+    upcoming = partner_study(spark, tables_dir, DEFAULT_PARAMS.upcoming()).upcoming_rows
+    return rank_upcoming(upcoming, _partner_training_rows(spark, tables_dir))
+
+
+def training_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each training feature has moved from its first year's distribution, to tell when to retrain."""
     run = study(spark, tables_dir)
-    rows = stage_snapshot(run.identified_training_rows, snapshot_location(spark, tables_dir, "no_show_rows"))
-    return score_no_shows(rows, add_months(run.params.end, -12))
+    return feature_drift(run.identified_training_rows, run.params.start.year)
 
 
 # ---- profiling reports ------------------------------------------------------

@@ -323,17 +323,19 @@ class Study:
 
     def _keyed_rows(self, base: DataFrame) -> DataFrame:
         """Keyed rows of visits whose reasons are classified already."""
+        rows = self._feature_rows(base).filter("appt_reason IS NOT NULL")
+        return rows.select(*KEYED_COLUMNS, *CLINICAL_COLUMNS).distinct()
+
+    def _feature_rows(self, base: DataFrame) -> DataFrame:
         rows = history.history_rows(
             base, provider_attrs=self.specialty_flags,
             patient_lookup=lambda slots: self._with_clinical(self._with_insurance(self._with_profile(slots))),
-            include_null_patients=False)
+            include_null_patients=False, upcoming_from=self.params.upcoming_from)
         rows = self._banded(self._patient_columns(self._history_stage_of(rows)))
-        rows = rows.filter("appt_reason IS NOT NULL")
         prov = self._provider_classes()
         prov["appt_prov_usual_loc"] = flag("coalesce(_prov_has_row, false) AND _prov_prov_usual_location_id = appt_location_id")
         prov["insurance"] = "CAST(coalesce(insurance_type, 0) AS INT)"
-        rows = with_exprs(rows, prov)
-        return rows.select(*KEYED_COLUMNS, *CLINICAL_COLUMNS).distinct()
+        return with_exprs(rows, prov)
 
     @cached_property
     def training_table(self) -> DataFrame:
@@ -342,7 +344,20 @@ class Study:
     @cached_property
     def identified_training_rows(self) -> DataFrame:
         """The training rows with the visit, patient and day they belong to."""
-        exprs = {c: c for c in ("appt_id", "pat_id", "appt_date", *TRAINING_COLUMNS)}
-        exprs.update({c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS})
+        merged = {c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS}
+        classified = with_exprs(self.base_rows, reasons.reason_flag_exprs())
+        rows = self._keyed_rows(self._without_reason_text(classified))
+        return select_exprs(rows, {c: c for c in ("appt_id", "pat_id", "appt_date", *TRAINING_COLUMNS)} | merged)
+
+    @cached_property
+    def upcoming_rows(self) -> DataFrame:
+        """Booked visits that are still to come, with the features of the training
+        rows and their patients' earlier visits and no-shows.
+
+        Visits without a reason stay.  A visit whose site or ZIP has several
+        points has a row for each.  Needs ``params.upcoming()``."""
+        merged = {c: diagnoses.merged_flag(c, f"clin_{c}") for c in rules.MERGED_CONDITIONS}
         classified = with_exprs(self.base_rows, reasons.reason_flag_exprs())
-        return select_exprs(self._keyed_rows(self._without_reason_text(classified)), exprs)
+        rows = self._feature_rows(self._without_reason_text(classified)).filter("appt_can = 0 AND appt_resch = 0")
+        keys = ("appt_id", "pat_id", "appt_location_id", "appt_ts", "previous_appointments", "previous_no_shows")
+        return select_exprs(rows, {c: c for c in (*keys, *TRAINING_COLUMNS)} | merged).distinct()

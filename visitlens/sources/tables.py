@@ -42,9 +42,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str) -> ClinicTables:
-    """All twelve tables of a Parquet extract folder (``<dir>/<name>.parquet``)."""
-    return ClinicTables(**{name: read_table(spark, tables_dir, name) for name in TABLE_NAMES})
+def read_tables(spark: SparkSession, tables_dir: str, appointments: str = "appointment") -> ClinicTables:
+    """All twelve tables of a Parquet extract folder (``<dir>/<name>.parquet``).
+
+    ``appointments`` names the file of the appointments, for an extract with several."""
+    tables = {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES if name != "appointment"}
+    visits = spark.read.schema(SCHEMAS["appointment"]).parquet(table_path(tables_dir, appointments))
+    return ClinicTables(appointment=visits, **tables)
 
 
 def from_frames(**frames: DataFrame) -> ClinicTables:
