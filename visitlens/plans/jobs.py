@@ -441,6 +441,8 @@ def no_show_model_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upcoming_no_show_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booked visits that are still to come, ranked per clinic and day by how likely they are missed."""
     upcoming = partner_study(spark, tables_dir, DEFAULT_PARAMS.upcoming()).upcoming_rows
+    # Written first, so that the features are planned and computed apart from the model.
+    upcoming = stage_snapshot(upcoming, snapshot_location(spark, tables_dir, "upcoming_rows"))
     return rank_upcoming(upcoming, _partner_training_rows(spark, tables_dir))
 
 
