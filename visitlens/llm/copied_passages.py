@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitlens.llm import shared_windows as shared
+from visitlens.llm.columns import set_aside, taken_back
 from visitlens.llm.hashing import SPACE_SEPARATORS, Stretches, WordTable, grouped, lookup, spans, text_buffers
 from visitlens.llm.shared_files import written
 
@@ -123,7 +124,12 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     spacing.  Null texts stay null and have no words.  A null doc_id counts as larger than any
     other.  Rows with one doc_id are not copies of each other.  Columns that have the new names
     already are replaced."""
-    docs = docs.drop("n_words", "n_removed", "block")
+    docs = docs.drop("n_words", "n_removed")
+    return _without_copies(set_aside(docs)).select(*taken_back(docs.columns), "n_words", "n_removed")
+
+
+def _without_copies(docs: DataFrame) -> DataFrame:
+    """Documents as ``set_aside`` gives them, with ``n_words`` and ``n_removed``."""
     blocked, blocks = shared.in_blocks(docs)
     texts = blocked.select("block", "doc_id", "text")
     parts = blocks // 2 + 1
@@ -135,9 +141,11 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
 
 
 def without_copied_passages(docs: DataFrame) -> DataFrame:
-    """The documents without copied passages; those of which nothing is left go."""
-    kept = remove_copied_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The documents without copied passages; those of which nothing is left go.
+
+    ``n_chars`` follows the text if the documents have it; all other columns stay as they were."""
+    kept = _without_copies(set_aside(docs)).where("n_removed = 0 or n_removed < n_words").select(*taken_back(docs.columns))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def copied_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

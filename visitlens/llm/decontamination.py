@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitlens.llm.columns import set_aside, taken_back
 from visitlens.llm.hashing import MARK_SEPARATORS, WordTable, lookup, spans, text_buffers
 from visitlens.llm.phrase_index import PhraseIndex
 
@@ -165,8 +166,8 @@ CONTAMINATED = f"{N_HIT} > 0 and 20 * {N_HIT} >= n_words"
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those of which benchmark passages make up a twentieth or more."""
-    return benchmark_spans(docs, benchmark).where(f"not ({CONTAMINATED})").select(*docs.columns)
+    """The documents without those of which benchmark passages make up a twentieth or more; their columns stay as they were."""
+    return benchmark_spans(set_aside(docs), benchmark).where(f"not ({CONTAMINATED})").select(*taken_back(docs.columns))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitlens.llm.columns import set_aside, taken_back
 from visitlens.llm.hashing import mix, spans, text_buffers
 
 GRAM_BYTES = 4
@@ -130,14 +131,14 @@ def fit_language_filter(labelled: DataFrame, text: str = "text", lang: str = "la
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1).
+    """Adds ``lang_pred``, ``score`` and ``held`` (0 to 1).
 
     The language that holds the largest share of a text's n-grams wins, the first in order of name
-    on a tie.  The score is its part of all languages' shares.  A null text, one without any letter
+    on a tie.  ``held`` is that share, and the score is its part of all languages' shares.  A null text, one without any letter
     and every text under a model without languages gets ``und`` with score 0.  Columns that have
     the new names already are replaced."""
-    docs = docs.drop("lang_pred", "score")
-    schema = StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double")
+    docs = docs.drop("lang_pred", "score", "held")
+    schema = StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double").add("held", "double")
     names, column = schema.names, docs.columns.index(text)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -146,15 +147,17 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
         for batch in batches:
             data, offsets = text_buffers(pc.utf8_lower(batch.column(column)))
             lettered = pc.fill_null(pc.match_substring_regex(batch.column(column), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            best, score, held = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for low, high in spans(offsets) if known.languages else ():
                 at = offsets[low:high + 1]
                 shares = known.shares(data[at[0]:at[-1]], at - at[0])
                 best[low:high] = shares.argmax(1)
-                score[low:high] = shares.max(1) / np.maximum(shares.sum(1), 1e-9)
+                held[low:high] = shares.max(1)
+                score[low:high] = held[low:high] / np.maximum(shares.sum(1), 1e-9)
             lang = [known.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered & bool(known.languages), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(lang, pa.string()), pa.array(np.where(lettered, score, 0.0))], names=names)
+                [*batch.columns, pa.array(lang, pa.string()), pa.array(np.where(lettered, score, 0.0)),
+                 pa.array(np.where(lettered, held, 0.0))], names=names)
 
     return docs.mapInArrow(identify, schema)
 
@@ -163,10 +166,21 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
+#: A text in a language that was learned has about all of its n-grams in it, one in another language few.
+LEAST_HELD = 0.25
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents in a language that the filter knows; those without any letter go."""
+    """The documents in a language that the filter learned from them, with their columns as they were.
+
+    Texts that are null or have no letter go, and so do those of which no learned language holds a
+    fair share of n-grams.  If no document has a language, nothing can be learned and every text
+    with a letter stays."""
     model = fit_language_filter(docs.where(f"not ({HELD_OUT})"))
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(set_aside(docs), model)
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("held") >= LEAST_HELD)).select(*taken_back(docs.columns))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
