@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ def _to_least(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, write: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """(node, component): the smallest node that each node of the edges (a, b) is linked to.
 
     Rounds of two steps hang nodes on ever smaller neighbours until nothing changes, in about as
-    many rounds as the logarithm of the longest chain; each round is written to shared files.  A
+    many rounds as the logarithm of the longest chain; each round is kept by ``write``.  A
     node with very many neighbours is only aggregated and joined, never gathered."""
-    edges = written(edges.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct())
+    edges = write(edges.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct())
     mark = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -33,4 +35,4 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.selectExpr("a as node", "b as component").unionByName(
                 edges.selectExpr("b as node", "b as component").distinct())
         mark = now
-        edges = written(_to_least(_to_least(edges, larger=True), larger=False))
+        edges = write(_to_least(_to_least(edges, larger=True), larger=False))

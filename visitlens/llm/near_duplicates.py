@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.components import components
 from visitlens.llm.hashing import SPACE_SEPARATORS, U64, Stretches, WordTable, as_long, mix, spans, text_buffers
-from visitlens.llm.shared_files import written
+from visitlens.llm.shared_files import ScratchTables, written
 
 SHINGLE_WORDS = 5
 #: Two documents are linked if they share this percentage of their joint shingles.
 LEAST_PERCENT = 75
 SKETCH_VALUES = 32
-#: Members of an inverted list that all others are compared with first; a second search covers the rest.
+#: Members of an inverted list that all others are compared with first; a search by rare shingles covers the rest.
 PIVOTS = 5
 #: Sketches of this estimated percentage are compared in full: so far below the limit that a pair at
 #: the limit is missed less than once in a billion.
@@ -70,7 +70,7 @@ def inverted_lists(sets: DataFrame) -> DataFrame:
     lists = sets.selectExpr("doc_id", "n_shingles", "size(sketch) as lists",
                             "explode(transform(slice(sketch, 1, size(sketch) - 1), (v, i) -> xxhash64(v, sketch[i + 1]))) as list")
     sizes = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
-    return written(lists.join(sizes, "list"))
+    return lists.join(sizes, "list")
 
 
 def central_pairs(lists: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def central_pairs(lists: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct())
 
 
-def lone_shingles(shingles: DataFrame) -> DataFrame:
-    """(doc_id, lone): how many shingles of a set no other one of the sets has."""
+def exploded(shingles: DataFrame) -> DataFrame:
+    """(doc_id, shingle): one row for each shingle of each set."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,29 +96,48 @@ def lone_shingles(shingles: DataFrame) -> DataFrame:
             owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(x) for x in sets])
             yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(np.concatenate(sets))], names=["doc_id", "shingle"])
 
-    return (shingles.mapInArrow(explode, "doc_id long, shingle long").groupBy("shingle")
-            .agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id")).where("sets = 1")
-            .groupBy("doc_id").agg(F.count("*").alias("lone")))
-
-
-def outer_pairs(crowded: DataFrame, shingles: DataFrame, group: DataFrame) -> DataFrame:
-    """All pairs (a, b) in crowded lists that may be similar enough and are not connected yet.
-
-    Shingles that only one set has are shared with none.  If that leaves s of the n shingles of a
-    set, its partners have at most s * (100 + p) / p - n shingles, p being the limit in percent.
-    Most copies with many edits of their own have no partner by this rule, and two sets that both
-    allow only smaller partners are never paired, so few pairs are left of a large group."""
-    most = f"(100 + {LEAST_PERCENT}) * (n_shingles - coalesce(lone, 0)) div {LEAST_PERCENT} - n_shingles"
-    members = (crowded.join(lone_shingles(shingles), "doc_id", "left").join(group.toDF("doc_id", "component"), "doc_id", "left")
-               .selectExpr("list", "doc_id", "n_shingles as n", f"{most} as most", "coalesce(component, doc_id) as component")
-               .where(f"100 * most >= {LEAST_PERCENT} * n"))
-    members = written(members)
-    main = (members.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list")
-            .agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-    outside = members.join(main, "list").where("component <> main").alias("x")
-    return (outside.join(members.alias("y"), F.expr(
-        "x.list = y.list and x.component <> y.component and (y.component = x.main or x.doc_id < y.doc_id) "
-        "and y.n <= x.most and x.n <= y.most"))
+    return shingles.mapInArrow(explode, "doc_id long, shingle long")
+
+
+def rare_shingles(shingles: DataFrame, sizes: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, n, shingle, reach): the rarest shingles of each set, by which any similar set can be found.
+
+    Order the n shingles of a set by the number of sets that have them.  If r of them come before
+    the first one that it shares with a partner, the two share at most n - r.  So the partner has at
+    most (n - r) * (100 + p) / p - n shingles, p being the limit in percent: the ``reach`` of that
+    shingle.  Shingles whose reach is below p percent of n lead nowhere and are left out, and so
+    are those that no other set has."""
+    counts = write(exploded(shingles).groupBy("shingle").agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id")))
+    lone = counts.where("sets = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
+    reach = f"(100 + {LEAST_PERCENT}) * (n - {{}}) div {LEAST_PERCENT} - n"
+    able = write(sizes.join(lone, "doc_id", "left").selectExpr("doc_id", "n_shingles as n", "coalesce(lone, 0) as lone")
+                 .where(f"100 * ({reach.format('lone')}) >= {LEAST_PERCENT} * n"))
+    order = Window.partitionBy("doc_id").orderBy("sets", "shingle")
+    return (exploded(shingles.join(able, "doc_id", "left_semi")).join(counts.where("sets > 1").select("shingle", "sets"), "shingle")
+            .withColumn("place", F.row_number().over(order)).join(able, "doc_id")
+            .selectExpr("doc_id", "n", "shingle", f"{reach.format('(lone + place - 1)')} as reach")
+            .where(f"100 * reach >= {LEAST_PERCENT} * n"))
+
+
+def outer_pairs(rare: DataFrame, group: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All pairs (a, b) that may be similar enough and are not connected yet.
+
+    The first shingle that two similar sets share is a rare one of both and reaches the other's
+    size.  Sets outside the largest component at a shingle look for partners there: first among the
+    sizes that occur, then among the sets of those sizes.  A copy with many edits of its own has its
+    edits as rare shingles, which hardly any other copy shares, so few pairs are left of a large group."""
+    rare = write(rare.join(group.toDF("doc_id", "component"), "doc_id", "left")
+                 .withColumn("component", F.coalesce("component", "doc_id")))
+    main = (rare.groupBy("shingle", "component").agg(F.count("*").alias("members")).groupBy("shingle")
+            .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("components"))
+            .where("components > 1").select("shingle", "main"))
+    sizes = rare.groupBy("shingle", "n").agg(F.max("reach").alias("reach")).alias("s")
+    asking = (rare.join(main, "shingle").where("component <> main").alias("x")
+              .join(sizes, F.expr("x.shingle = s.shingle and s.n <= x.reach and x.n <= s.reach"))
+              .selectExpr("x.*", "s.n as partner_n").alias("x"))
+    return (asking.join(rare.alias("y"), F.expr(
+        "x.shingle = y.shingle and x.partner_n = y.n and x.n <= y.reach and x.component <> y.component "
+        "and (y.component = x.main or x.doc_id < y.doc_id)"))
         .selectExpr("least(x.doc_id, y.doc_id) as a", "greatest(x.doc_id, y.doc_id) as b").distinct())
 
 
@@ -164,28 +183,28 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(gather, "doc_id long, shingles binary"))
 
 
-def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def links(docs: DataFrame, sets: DataFrame, write: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """Enough of the pairs above the limit to connect all that are connected.
 
     First each set is compared with the central one whose sketch is most alike, then with the other
-    central ones, and at last with all members of its lists; always only where the two are not
-    connected yet."""
-    lists = inverted_lists(sets)
-    crowded = lists.where(F.col("members") > PIVOTS)
-    pairs = written(estimated(central_pairs(lists), sets))
+    central ones, and at last the members of crowded lists with all that share a rare shingle;
+    always only where the two are not connected yet.  ``write`` keeps intermediate tables."""
+    lists = write(inverted_lists(sets))
+    crowded = write(lists.where(F.col("members") > PIVOTS).select("doc_id", "n_shingles").distinct())
+    pairs = write(estimated(central_pairs(lists), sets))
     wanted = pairs.selectExpr("explode(array(a, b)) as doc_id").unionByName(crowded.select("doc_id")).distinct()
-    shingles = written(shingles_of(docs, wanted))
+    shingles = write(shingles_of(docs, wanted))
     ends = pairs.unionByName(pairs.selectExpr("b as a", "a as b", "estimate"))
     best = (ends.groupBy("a").agg(F.max(F.struct("estimate", -F.col("b"))).alias("best"))
             .select("a", (-F.col("best.col2")).alias("b")).selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
-    found = written(verified(best, shingles))
-    group = components(found)
+    found = write(verified(best, shingles))
+    group = components(found, write)
     rest = (pairs.join(best, ["a", "b"], "left_anti")
             .join(group.toDF("a", "group_a"), "a", "left").join(group.toDF("b", "group_b"), "b", "left")
             .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    found = written(found.unionByName(verified(rest, shingles)))
-    in_crowds = shingles.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
-    outer = outer_pairs(crowded, in_crowds, components(found)).join(pairs, ["a", "b"], "left_anti")
+    found = write(found.unionByName(verified(rest, shingles)))
+    rare = rare_shingles(shingles.join(crowded, "doc_id", "left_semi"), crowded, write)
+    outer = outer_pairs(rare, components(found, write), write).join(pairs, ["a", "b"], "left_anti")
     return found.unionByName(verified(estimated(outer, sets), shingles))
 
 
@@ -202,7 +221,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
                                                  F.first("sketch").alias("sketch"))
     first = written(first)
-    group = components(links(docs, first.selectExpr("first_id as doc_id", "n_shingles", "sketch")))
+    with ScratchTables() as scratch:
+        group = written(components(links(docs, first.selectExpr("first_id as doc_id", "n_shingles", "sketch"), scratch.write), scratch.write))
     classes = first.join(group.toDF("first_id", "component"), "first_id", "left").selectExpr(
         "set_a", "set_b", "coalesce(component, first_id) as component")
     return (rows.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")

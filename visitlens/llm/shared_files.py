@@ -40,3 +40,23 @@ class WrittenTable:
 def written(df: DataFrame) -> DataFrame:
     """The rows of a ``WrittenTable`` that stays, since a result reads it."""
     return WrittenTable(df).rows
+
+
+class ScratchTables:
+    """Written tables that are removed together at the end of a ``with`` block.
+
+    What the block leaves behind must not read them any more, so write its result with ``written``."""
+
+    def __init__(self):
+        self._tables: list[WrittenTable] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        self._tables.append(WrittenTable(df))
+        return self._tables[-1].rows
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for table in self._tables:
+            table.remove()
