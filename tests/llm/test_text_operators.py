@@ -180,6 +180,16 @@ def test_exchanges_empty_a_bin():
     assert len(packing.exchange([[0, 1], [2, 3], [4], [5]], lengths, 12)) == 2
 
 
+def test_exchanges_go_on_after_the_emptiest_bin():
+    """Lengths of which best fit puts only two in many bins."""
+    lengths = random.Random(2).choices(range(500, 901), k=600)
+    first = packing.best_fit(lengths, 2048)
+    bins = packing.exchange(first, lengths, 2048)
+    assert sorted(p for b in bins for p in b) == list(range(600))
+    assert max(sum(lengths[p] for p in b) for b in bins) <= 2048
+    assert len(bins) <= len(first) - 8
+
+
 def test_token_histogram(docs, empty):
     encode = token_pieces.WordEncoder(open(token_pieces.vocabulary_path(), "rb").read())
     sizes = np.array([len(encode(t or "")) // 4 for t in TEXTS])

@@ -16,6 +16,8 @@ from visitlens.llm.token_pieces import SEQUENCE_TOKENS, token_pieces
 
 #: Pieces that one task packs together; a task leaves less than one sequence unfilled on top of the best packing.
 GROUP_PIECES = 40_000
+#: Underfull bins that exchange among themselves first, which is fast; then all do.
+NEAR_BINS = 250
 
 
 def best_fit(lengths: list[int], room: int) -> list[list[int]]:
@@ -39,40 +41,78 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def exchange(bins: list[list[int]], lengths: list[int], room: int, width: int = 32) -> list[list[int]]:
+def exchange(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
     """Empty underfull bins by local search.
 
-    Each step takes the emptiest bin and, over the other underfull ones, moves a document out,
-    swaps one for one, or swaps two for one, whichever raises the sum of squared fill most; a
-    raise means that fuller bins get fuller, until the emptiest holds nothing.  ``width`` bins are
-    looked at together, the emptiest first; the search stops when no exchange raises the sum or
-    the rest could not fit into one bin less."""
-    fill = [sum(lengths[p] for p in b) for b in bins]
-    while True:
-        live = sorted((i for i, f in enumerate(fill) if 0 < f < room), key=fill.__getitem__)
-        if len(live) < 2 or sum(room - fill[i] for i in live) < room:
-            break
-        low, gain, best = live[0], 0, None
-        for other in live[1:width]:
-            rest, ahead = room - fill[other], fill[other] - fill[low]
-            outs = [(0, ())] + [(lengths[p], (p,)) for p in bins[other]]
-            ins = [(lengths[p], (p,)) for p in bins[low]]
-            ins += [(lengths[p] + lengths[q], (p, q)) for n, p in enumerate(bins[low]) for q in bins[low][:n]]
-            for size_in, move_in in ins:
-                for size_out, move_out in outs:
-                    d = size_in - size_out
-                    if 0 < d <= rest and 2 * d * (ahead + d) > gain:
-                        gain, best = 2 * d * (ahead + d), (other, move_in, move_out, d)
-        if best is None:
-            break
-        other, move_in, move_out, d = best
-        bins[low] = [p for p in bins[low] if p not in move_in] + list(move_out)
-        bins[other] = [p for p in bins[other] if p not in move_out] + list(move_in)
-        fill[low] -= d
-        fill[other] += d
+    From the emptiest bin on, each underfull one moves a document to any other, swaps one for one,
+    or, where neither helps, swaps two for one; always the exchange that raises the sum of squared
+    fill most.  A raise means that fuller bins get fuller, until the emptiest hold nothing.  The
+    search stops when no bin finds a raise or the rest could not fit into one bin less.  Many bins
+    first exchange in parts of ``NEAR_BINS``, then all with all."""
+    bins = [list(b) for b in bins]
+    # What a partner gives back: one of its documents, or nothing (one entry of size 0 for each bin).
+    sizes = np.array([*lengths, *[0] * len(bins)], np.int64)
+    place = np.concatenate((np.zeros(len(lengths), np.int64), np.arange(len(bins))))
+    for number, members in enumerate(bins):
+        place[members] = number
+    fill = np.bincount(place, sizes, len(bins)).astype(np.int64)
+    for width in (NEAR_BINS, len(bins)):
+        while _raise_fill(bins, fill, place, sizes, room, width):
+            pass
     return [b for b in bins if b]
 
 
+def _raise_fill(bins: list[list[int]], fill: np.ndarray, place: np.ndarray, sizes: np.ndarray, room: int, width: int) -> bool:
+    """One pass over all underfull bins, each with partners among ``width`` of them; whether any exchange was made."""
+    raised = False
+    live = np.flatnonzero((fill > 0) & (fill < room))
+    live = live[np.argsort(fill[live], kind="stable")]
+    spare = int((room - fill[live]).sum())
+    parts = -(-len(live) // width) if spare >= room else 0
+    for part in (live[i::parts] for i in range(parts)):
+        entries = np.flatnonzero(np.isin(place, part))
+        for low in part.tolist():
+            while fill[low] and spare >= room:
+                partners = entries[place[entries] != low]
+                found = _best_exchange(bins[low], fill[low], sizes, partners, fill[place[partners]], room)
+                if found is None:
+                    break
+                given, back = found
+                other = int(place[back])
+                bins[low] = [p for p in bins[low] if p not in given]
+                bins[other] += given
+                place[given] = other
+                if sizes[back]:
+                    bins[other].remove(back)
+                    bins[low].append(back)
+                    place[back] = low
+                moved = sizes[given].sum() - sizes[back]
+                fill[low] -= moved
+                fill[other] += moved
+                spare -= 0 if fill[low] else room
+                raised = True
+    return raised
+
+
+def _best_exchange(members: list[int], own: int, sizes: np.ndarray, partners: np.ndarray, fills: np.ndarray,
+                   room: int) -> tuple[list[int], int] | None:
+    """What a bin gives and gets for the largest raise, or None; ``own``: its fill, ``fills``: those of the partners' bins."""
+    of_size = {int(sizes[p]): p for p in members}
+    singles = {size: [p] for size, p in of_size.items()}
+    pairs = {int(sizes[p] + sizes[q]): [p, q] for p in of_size.values() for q in members if p != q}
+    for gifts in (singles, pairs):
+        most, best = 0, None
+        for size, given in gifts.items():
+            more = size - sizes[partners]
+            raises = np.where((more > 0) & (more <= room - fills), more * (fills - own + more), 0)
+            at = int(raises.argmax()) if len(raises) else 0
+            if len(raises) and raises[at] > most:
+                most, best = raises[at], (given, int(partners[at]))
+        if best:
+            return best
+    return None
+
+
 def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, length: str = "length") -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` (the place in the sequence, without gaps from 0).
 
