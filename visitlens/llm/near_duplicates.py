@@ -184,7 +184,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def links(docs: DataFrame, sets: DataFrame, write: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
-    """Enough of the pairs above the limit to connect all that are connected.
+    """Pairs that connect the same sets as all pairs above the limit do.
 
     First each set is compared with the central one whose sketch is most alike, then with the other
     central ones, and at last the members of crowded lists with all that share a rare shingle;
@@ -197,15 +197,14 @@ def links(docs: DataFrame, sets: DataFrame, write: Callable[[DataFrame], DataFra
     ends = pairs.unionByName(pairs.selectExpr("b as a", "a as b", "estimate"))
     best = (ends.groupBy("a").agg(F.max(F.struct("estimate", -F.col("b"))).alias("best"))
             .select("a", (-F.col("best.col2")).alias("b")).selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
-    found = write(verified(best, shingles))
-    group = components(found, write)
+    group = write(components(verified(best, shingles), write))
     rest = (pairs.join(best, ["a", "b"], "left_anti")
             .join(group.toDF("a", "group_a"), "a", "left").join(group.toDF("b", "group_b"), "b", "left")
             .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
-    found = write(found.unionByName(verified(rest, shingles)))
+    group = write(components(group.toDF("a", "b").unionByName(verified(rest, shingles)), write))
     rare = rare_shingles(shingles.join(crowded, "doc_id", "left_semi"), crowded, write)
-    outer = outer_pairs(rare, components(found, write), write).join(pairs, ["a", "b"], "left_anti")
-    return found.unionByName(verified(estimated(outer, sets), shingles))
+    outer = outer_pairs(rare, group, write).join(pairs, ["a", "b"], "left_anti")
+    return group.toDF("a", "b").unionByName(verified(estimated(outer, sets), shingles))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
