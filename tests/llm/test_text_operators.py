@@ -5,13 +5,16 @@ and odd rows."""
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from visitlens.llm import (bwt_merge, chat_format, copied_passages, decontamination, fingerprints, language_id, near_duplicates,
@@ -107,6 +110,20 @@ def test_copied_passages(docs, empty, small_blocks):
     assert copied_passages.remove_copied_passages(empty).count() == 0
 
 
+def test_memory_of_copied_passages():
+    """Parsing a block takes a small multiple of its text, whose words are hashed some at a time."""
+    rng = random.Random(4)
+    some = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(5_000)]
+    table = pa.table({"block": pa.array([0] * 400, pa.int32()), "doc_id": range(400),
+                      "text": [" ".join(rng.choices(some, k=3_000)) for _ in range(400)]})
+    copied_passages._ask_pieces(table.slice(0, 9))
+    tracemalloc.start()
+    copied_passages._ask_pieces(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 9 * table["text"].nbytes
+
+
 @pytest.mark.parametrize("merged", [256, 2])
 def test_repeated_bytes(docs, empty, small_blocks, monkeypatch, merged):
     monkeypatch.setattr(shared_windows, "MERGED_PIECES", merged)
@@ -199,6 +216,17 @@ def test_token_histogram(docs, empty):
     assert token_counts.length_histogram(empty, by="lang").count() == 0
 
 
+def test_workers_free_the_encoder(spark, docs):
+    """A Python worker that turns to other work keeps no encoded words."""
+
+    def held(batches):
+        n = sum(isinstance(x, token_pieces.WordEncoder) for x in gc.get_objects())
+        yield from (pa.RecordBatch.from_arrays([pa.array([n] * b.num_rows, pa.int64())], names=["n"]) for b in batches)
+
+    assert token_pieces.token_pieces(docs).count() >= len(TEXTS)
+    assert {r.n for r in spark.range(0, 64, 1, 8).mapInArrow(held, "n long").collect()} == {0}
+
+
 def test_fingerprints(docs, empty):
     got = {r.doc_id: r for r in fingerprints.edited_likeness(docs).collect()}
     own = [t or "" for t in TEXTS]

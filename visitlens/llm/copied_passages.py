@@ -21,6 +21,8 @@ from visitlens.llm.shared_files import written
 
 FACTOR_WORDS = 13
 ANCHOR_WORDS = 4
+#: Words whose windows are hashed at once.
+PART_WORDS = 1 << 17
 _WORDS = WordTable(SPACE_SEPARATORS, fold_case=False)
 NO_NUMBER = np.iinfo(np.int64).max
 
@@ -30,21 +32,34 @@ class ParsedBlock:
 
     def __init__(self, table: pa.Table):
         self.data, self.offsets = text_buffers(table["text"])
-        starts, hashes, counts = [], [], [np.zeros(1, np.int64)]
+        none, hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        found, counts, before = [(none, hashes, hashes, hashes, none, none)], [np.zeros(1, np.int64)], 0
         for low, high in spans(self.offsets):
             at = self.offsets[low:high + 1]
             own = self.data[at[0]:at[-1]]
-            first, _, rows = _WORDS.split(own, at - at[0])
-            starts.append(first + at[0])
-            hashes.append(_WORDS.hashes(own, first))
+            starts, _, rows = _WORDS.split(own, at - at[0])
+            words = _WORDS.hashes(own, starts)
+            key, content, first, past = shared.pieces(words, rows, FACTOR_WORDS, ANCHOR_WORDS)
+            found.append((starts + at[0], words, key, content, first + before, past + before))
             counts.append(np.diff(rows))
-        self.starts = np.concatenate([np.zeros(0, np.int64), *starts])
-        self.words = np.concatenate([np.zeros(0, np.uint64), *hashes])
+            before += len(words)
+        self.starts, self.words, self.key, self.content, self.first, self.past = (np.concatenate(x) for x in zip(*found, strict=True))
         self.rows = np.cumsum(np.concatenate(counts))
-        self.key, self.content, self.first, self.past = shared.pieces(self.words, self.rows, FACTOR_WORDS, ANCHOR_WORDS)
-        number = pc.fill_null(table["doc_id"].cast(pa.int64()), int(NO_NUMBER)).to_numpy()
-        self.document = np.repeat(number, np.diff(self.rows))
-        self.holder = self.document[self.first]
+        self.number = pc.fill_null(table["doc_id"].cast(pa.int64()), int(NO_NUMBER)).to_numpy()
+        self.holder = self.documents(self.first)
+
+    def documents(self, at: np.ndarray) -> np.ndarray:
+        """The number of the document that holds each of these words."""
+        return self.number[np.searchsorted(self.rows, at, "right") - 1]
+
+    def windows(self, at: np.ndarray) -> np.ndarray:
+        """The hash of the window at each of these words, which are in order; some words at a time, to save memory."""
+        out = np.empty(len(at), np.uint64)
+        for low in range(0, len(self.words), PART_WORDS):
+            some = slice(*np.searchsorted(at, (low, low + PART_WORDS)))
+            own = at[some] - low
+            out[some] = Stretches(self.words[low:low + PART_WORDS + FACTOR_WORDS]).hashes(own, own + FACTOR_WORDS)
+        return out
 
     def earliest(self, *keys: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One row for each different key, the one with the smallest value; and that value for every row."""
@@ -62,7 +77,7 @@ class ParsedBlock:
         own = np.flatnonzero(lookup(shared.answers_of(answers, shared.COMPARE), self.content))
         own = own[self.holder[own] == self.earliest(self.content, value=self.holder)[1][own]] if len(own) else own
         at = shared.expanded(self.first[own], self.past[own])
-        return at, Stretches(self.words).hashes(at, at + FACTOR_WORDS), self.document[at]
+        return at, self.windows(at), self.documents(at)
 
 
 def _number(table: pa.Table) -> int:

@@ -8,16 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.token_pieces import vocabulary_path, word_encoder
+from visitlens.llm.token_pieces import WordEncoder, vocabulary_path
 
 
 def encoded_lengths(docs: DataFrame, by: str, text: str = "text", vocabulary: str | None = None) -> DataFrame:
     """The number of token ids of each text (null: 0), beside the column ``by``."""
     with open(vocabulary or vocabulary_path(), "rb") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(content.value)
+        encode = encoder.value
         for batch in batches:
             sizes = [len(encode(x.as_py() or "")) // 4 for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=[by, "tokens"])

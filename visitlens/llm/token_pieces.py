@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,21 @@ class WordEncoder:
 
     The vocabulary drops white space and merges nothing across it, so the ids of a text are
     those of its blank-separated parts in a row.  A comma or full stop between a letter and
-    white space is a token of its own, so it is set apart as well."""
+    white space is a token of its own, so it is set apart as well.
+
+    Broadcast the encoder itself: a Python worker then keeps it and its words from task to task,
+    and frees them when it turns to other work."""
 
     def __init__(self, vocabulary: bytes):
+        self.vocabulary = vocabulary
+        self.known: dict[str, bytes] = {"": b""}
+
+    @cached_property
+    def tokenizer(self):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.known: dict[str, bytes] = {"": b""}
+        return Tokenizer.from_buffer(self.vocabulary)
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
@@ -57,12 +64,6 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary: bytes) -> WordEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return WordEncoder(vocabulary)
-
-
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's pieces: (key, piece, start, length, ids_crc32).
@@ -71,13 +72,13 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, sequence_tokens
     ``sequence_tokens`` is cut, and only its last piece may be shorter.  Null text counts as
     empty: one piece of one token.  Repeated rows and null keys give pieces of their own."""
     with open(vocabulary or vocabulary_path(), "rb") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     names = [key, "piece", "start", "length", "ids_crc32"]
     width = 4 * sequence_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(content.value)
+        encode = encoder.value
         for batch in batches:
             rows, pieces, lengths, sums = [], [], [], []
             for i, value in enumerate(batch.column(1)):
