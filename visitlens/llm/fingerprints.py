@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.hashing import spans, text_buffers
@@ -53,13 +53,17 @@ def in_ranges(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
     steps = [i / ranges for i in range(1, ranges)]
-    bounds = docs.sparkSession.sparkContext.broadcast(np.array(docs.approxQuantile("doc_id", steps, 0.1 / ranges) if steps else []))
+    bounds = docs.approxQuantile("doc_id", steps, 0.1 / ranges) if steps else []
+    return docs.withColumn("range", bounds_below(F.coalesce("doc_id", F.lit(-(1 << 63))), bounds))
 
-    @F.pandas_udf("int")
-    def number(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds.value, ids.to_numpy(), "right").astype(np.int32))
 
-    return docs.withColumn("range", number(F.coalesce("doc_id", F.lit(-(1 << 63)))))
+def bounds_below(value: Column, bounds: list[float]) -> Column:
+    """How many of the sorted bounds are not above the value, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    held = F.array(*map(F.lit, bounds))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(held, n + step - 1) <= value, n + step).otherwise(n))
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:
@@ -71,10 +75,13 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     in order of text; a single document is its own next one."""
     docs = in_ranges(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs))
-    heads = docs.groupBy("range").agg(F.max_by("text", F.struct("doc_id", "text")).alias("head"))
+    # The largest doc_ids are found without the texts, so that no text but the heads is sorted or held for them.
+    tops = docs.groupBy("range").agg(F.max("doc_id").alias("top"))
+    heads = (docs.join(F.broadcast(tops), "range").where(F.col("doc_id").eqNullSafe(F.col("top")))
+             .groupBy("range").agg(F.max("text").alias("head")))
     # One short row for each range is put in order, not the texts.
     order = Window.orderBy("range")
-    around = heads.select("range").select(
+    around = tops.select(
         "range", F.coalesce(F.lag("range").over(order), F.max("range").over(Window.partitionBy(F.lit(0)))).alias("following"))
     following = around.join(heads.toDF("following", "head"), "following").select(F.col("range").alias("place"), "head")
 
